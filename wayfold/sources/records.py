@@ -85,3 +85,53 @@ def register_dataset_views(records: DataFrame, dataset: str, nested_view: str,
     nested.createOrReplaceTempView(nested_view)
     points.createOrReplaceTempView(points_view)
     return nested, points
+
+
+def current_version_report(records: DataFrame) -> DataFrame:
+    """Per dataset: the current batch, its size, and how many batches it replaced."""
+    batches = records.groupBy("dataset", "batch_id").agg(
+        F.max("uploaded_at").alias("uploaded_at"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("trajectory_id").alias("n_trajectories"),
+    )
+    w = Window.partitionBy("dataset").orderBy(F.col("uploaded_at").desc(), F.col("batch_id").desc())
+    ranked = batches.withColumn("_rank", F.row_number().over(w)).withColumn(
+        "n_replaced", F.count(F.lit(1)).over(Window.partitionBy("dataset")) - 1
+    )
+    return ranked.where(F.col("_rank") == 1).select(
+        "dataset", "batch_id", "uploaded_at", "n_records", "n_trajectories", "n_replaced"
+    )
+
+
+def dataset_diff(records: DataFrame) -> DataFrame:
+    """What each dataset's current batch changed against the batch it replaced.
+
+    Per non-null trajectory_id in either batch, the record set is the
+    multiset of (vehicle_id, trajectory); ids whose sets differ are reported
+    as 'added', 'removed' or 'changed'.  Each side's multiset is compared as
+    one sorted array per id.
+    """
+    versions = batch_versions(records).where(F.col("version_rank") <= 2)
+    rows = records.join(
+        versions.select("dataset", "batch_id", "version_rank"), ["dataset", "batch_id"]
+    ).where(F.col("trajectory_id").isNotNull())
+
+    def side(rank: int, name: str) -> DataFrame:
+        return (
+            rows.where(F.col("version_rank") == rank)
+            .groupBy("dataset", "trajectory_id")
+            .agg(F.sort_array(F.collect_list(F.struct("vehicle_id", "trajectory"))).alias(name))
+        )
+
+    with_previous = versions.where(F.col("version_rank") == 2).select("dataset")
+    both = side(1, "cur").join(side(2, "prev"), ["dataset", "trajectory_id"], "full_outer").join(
+        with_previous, "dataset", "left_semi"
+    )
+    change = (
+        F.when(F.col("prev").isNull(), F.lit("added"))
+        .when(F.col("cur").isNull(), F.lit("removed"))
+        .when(F.col("cur") != F.col("prev"), F.lit("changed"))
+    )
+    return both.select("dataset", "trajectory_id", change.alias("change")).where(
+        F.col("change").isNotNull()
+    )
