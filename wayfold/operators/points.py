@@ -42,7 +42,7 @@ def extract_coordinates(records: DataFrame) -> DataFrame:
     latitude = location[0] and longitude = location[1], null when the element,
     the location or that position is missing.  NaN stays NaN.
     """
-    keys = _keys(records, ["dataset", "batch_id", "trajectory_id", "vehicle_id"])
+    keys = _keys(records, ["dataset", "upload_id", "batch_id", "trajectory_id", "vehicle_id"])
     exploded = records.select(*keys, F.posexplode("trajectory").alias("point_idx", "sample"))
     return exploded.select(
         *keys,
@@ -61,7 +61,7 @@ def to_points(records: DataFrame) -> DataFrame:
     Repeated records give repeated rows.  A ``dataset`` column is kept when
     present.
     """
-    keys = _keys(records, ["dataset"])
+    keys = _keys(records, ["dataset", "upload_id"])
     flat = extract_coordinates(records)
     usable = (
         F.col("latitude").isNotNull()
