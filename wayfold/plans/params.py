@@ -22,8 +22,9 @@ POINT_LON = 8.5417
 CELL = 0.01
 # Distance threshold in degrees for proximity joins (about 20 m).
 EPS = 0.0002
-# Time window in seconds for co-location meetings.
-MEET_WINDOW = 60
+# Distance in degrees (about 300 m) and time window in seconds of a meeting.
+MEET_EPS = 0.003
+MEET_WINDOW = 900
 # Gap in seconds that counts as lost signal.
 GAP_SECONDS = 300
 # Speed above which a jump is impossible, degrees per second (about 1 km/s).
