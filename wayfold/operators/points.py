@@ -42,7 +42,7 @@ def extract_coordinates(records: DataFrame) -> DataFrame:
     latitude = location[0] and longitude = location[1], null when the element,
     the location or that position is missing.  NaN stays NaN.
     """
-    keys = _keys(records, ["dataset", "upload_id", "batch_id", "trajectory_id", "vehicle_id"])
+    keys = _keys(records, ["dataset", "upload_id", "batch_id", "epoch", "trajectory_id", "vehicle_id"])
     exploded = records.select(*keys, F.posexplode("trajectory").alias("point_idx", "sample"))
     return exploded.select(
         *keys,
@@ -58,10 +58,10 @@ def to_points(records: DataFrame) -> DataFrame:
 
     A sample is skipped when it is null, its location is null or shorter than
     two, or a coordinate is null or NaN.  A third coordinate is ignored.
-    Repeated records give repeated rows.  A ``dataset`` column is kept when
-    present.
+    Repeated records give repeated rows.  Storage keys (``dataset``,
+    ``upload_id``, ``batch_id``, ``epoch``) are kept when present.
     """
-    keys = _keys(records, ["dataset", "upload_id"])
+    keys = _keys(records, ["dataset", "upload_id", "batch_id", "epoch"])
     flat = extract_coordinates(records)
     usable = (
         F.col("latitude").isNotNull()
