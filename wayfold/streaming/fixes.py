@@ -210,14 +210,14 @@ def write_assembled_dataset(assembled: DataFrame, path: str, dataset: str) -> No
     assembled.withColumn("dataset", F.lit(dataset)).write.mode("overwrite").partitionBy("dataset").parquet(path)
 
 
-def with_previous(rows: DataFrame, key: str = "vehicle_id") -> DataFrame:
+def with_previous(rows: DataFrame, key: str = "vehicle_id", slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Add ``prev_ts, prev_lat, prev_lon``: each row's predecessor in its ``key``'s time order.
 
     Rows are ordered by (timestamp, latitude, longitude).  Predecessors are
     found inside (key, day) slices; a slice's first row takes the last row
     of the key's previous non-empty slice from a per-slice table.
     """
-    sliced = rows.withColumn("_slice", F.floor(F.col("timestamp") / F.lit(SLICE_SECONDS)))
+    sliced = rows.withColumn("_slice", F.floor(F.col("timestamp") / F.lit(int(slice_seconds))))
     order = [F.col("timestamp"), F.col("latitude"), F.col("longitude")]
     w = Window.partitionBy(key, "_slice").orderBy(*order)
     local = sliced.withColumn("_prev", F.lag(F.struct("timestamp", "latitude", "longitude")).over(w))
@@ -239,13 +239,18 @@ def vehicle_positions(clean: DataFrame) -> DataFrame:
     return clean.select("vehicle_id", "timestamp", "latitude", "longitude").distinct()
 
 
-def sessionize(clean: DataFrame, gap_seconds: int = 600) -> DataFrame:
-    """Cut each vehicle's fixes into trips wherever it is silent longer than ``gap_seconds``."""
-    rows = with_previous(vehicle_positions(clean))
+def sessionize(clean: DataFrame, gap_seconds: int = 600, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Cut each vehicle's fixes into trips wherever it is silent longer than ``gap_seconds``.
+
+    Trip numbers are running counts of trip starts; they are computed per
+    (vehicle, slice) and offset by the starts of the vehicle's earlier
+    slices, so no window spans a whole vehicle.
+    """
+    rows = with_previous(vehicle_positions(clean), slice_seconds=slice_seconds)
     starts = rows.withColumn(
         "_start",
         (F.col("prev_ts").isNull() | ((F.col("timestamp") - F.col("prev_ts")) > F.lit(int(gap_seconds)))).cast("int"),
-    ).withColumn("_slice", F.floor(F.col("timestamp") / F.lit(SLICE_SECONDS)))
+    ).withColumn("_slice", F.floor(F.col("timestamp") / F.lit(int(slice_seconds))))
     order = [F.col("timestamp"), F.col("latitude"), F.col("longitude")]
     w = Window.partitionBy("vehicle_id", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = starts.withColumn("_local_no", F.sum("_start").over(w))
@@ -298,9 +303,9 @@ def upsert_last_positions(batch_positions: DataFrame, table: str) -> DataFrame:
     return spark.read.parquet(current)
 
 
-def zone_entry_alerts(clean: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_entry_alerts(clean: DataFrame, zones: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One alert per zone entry: a fix inside a zone whose predecessor was outside it (or absent)."""
-    rows = with_previous(vehicle_positions(clean))
+    rows = with_previous(vehicle_positions(clean), slice_seconds=slice_seconds)
     boxes = zone_boxes(zones).select("zone_id", "lat_lo", "lat_hi", "lon_lo", "lon_hi")
     inside = box_point_join(rows, boxes).select(
         "zone_id", "vehicle_id", "timestamp", "latitude", "longitude", "prev_ts", "prev_lat", "prev_lon"
