@@ -176,8 +176,10 @@ def _brute_nearest(rows, q, k):
     return [(t, dd, i + 1) for i, (t, dd) in enumerate(ranked)]
 
 
+@pytest.mark.parametrize("pair_limit", [0, 10**12])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_pruned_nearest_equals_brute_force(spark, seed):
+def test_pruned_nearest_equals_brute_force(spark, seed, pair_limit, monkeypatch):
+    monkeypatch.setattr(knn, "BRUTE_FORCE_PAIR_LIMIT", pair_limit)
     rnd = random.Random(seed)
     rows = []
     for tid in range(1, 60):

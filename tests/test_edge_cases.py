@@ -92,22 +92,29 @@ def test_location_arrays_align_with_timestamps(points):
     assert [list(x) for x in row.location] == [[15.0, 35.0], [10.0, 30.0], [12.0, 32.0]]
 
 
+@pytest.fixture(params=["pruned", "direct"])
+def engine(request, monkeypatch):
+    """Run nearest-id tests through both the bound-pruned engine and the direct pass."""
+    monkeypatch.setattr(knn, "BRUTE_FORCE_PAIR_LIMIT", 0 if request.param == "pruned" else 10**12)
+    return request.param
+
+
 @pytest.mark.parametrize(
     "k, ranked", [(0, []), (2, [4, 2]), (3, [4, 2, 3]), (99, [4, 2, 3, 10, 8, 5])]
 )
-def test_nearest_ids_ranking_and_ties(points, k, ranked):
+def test_nearest_ids_ranking_and_ties(points, k, ranked, engine):
     rows = knn.nearest_ids(points, 1, k).orderBy("rank").collect()
     assert [r.trajectory_id for r in rows] == ranked
     assert [r.rank for r in rows] == list(range(1, len(ranked) + 1))
 
 
-def test_nearest_distances(points):
+def test_nearest_distances(points, engine):
     got = {r.trajectory_id: r.distance for r in knn.nearest_ids(points, 1, 99).collect()}
     assert got == {4: 0.0, 2: 1.0, 3: 1.0, 10: math.sqrt(32), 8: math.sqrt(41), 5: math.sqrt(500)}
 
 
 @pytest.mark.parametrize("query_id", [6, 404])
-def test_query_without_points_gives_nothing(points, query_id):
+def test_query_without_points_gives_nothing(points, query_id, engine):
     assert knn.nearest_ids(points, query_id, 3).count() == 0
 
 
@@ -117,7 +124,7 @@ def test_negative_k_is_an_error(points):
 
 
 @pytest.mark.parametrize("k, n_rows", [(0, 0), (2, 3), (3, 4), (99, 7)])
-def test_knn_trajectories_returns_one_row_per_distinct_array(records, points, k, n_rows):
+def test_knn_trajectories_returns_one_row_per_distinct_array(records, points, k, n_rows, engine):
     assert knn.knn_trajectories(records, points, 1, k).count() == n_rows
 
 

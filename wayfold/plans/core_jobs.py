@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wayfold.operators import knn, points as P, ranges as R
 from wayfold.plans import params
 from wayfold.plans.sql_common import CURRENT_POINTS_CTE, CURRENT_RECORDS_CTE
-from wayfold.session import read_table
+from wayfold.session import new_work_path, read_table
 from wayfold.sources import records as REC
 
 
@@ -39,6 +39,23 @@ def dataset_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.load_trajectories(records(spark, tables_dir), params.DATASET)
 
 
+def stage_points(spark: SparkSession, points: DataFrame, label: str) -> DataFrame:
+    """Write a point table to the shared work folder and read it back.
+
+    Jobs that read the points many times (bounds, chunks, pairs, graph
+    rounds) then scan a stored Parquet table instead of re-deriving points
+    from the nested records at every reference.
+    """
+    path = new_work_path(spark, label)
+    points.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def staged_dataset_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard dataset's point table, stored once for multi-pass jobs."""
+    return stage_points(spark, dataset_points(spark, tables_dir), "points")
+
+
 def default_query_id(points: DataFrame) -> int | None:
     """The standard query trajectory: the smallest id with a point in the dataset."""
     return points.agg(F.min("trajectory_id")).first()[0]
@@ -271,7 +288,7 @@ FROM dp WHERE trajectory_id IS NOT NULL
 
 def point_pair_distances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate point paired with every point of the query trajectory."""
-    pts = dataset_points(spark, tables_dir)
+    pts = staged_dataset_points(spark, tables_dir)
     return knn.point_pair_distances(pts, default_query_id(pts))
 
 
@@ -284,7 +301,7 @@ FROM cp, qp
 
 def trajectory_min_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each candidate's least distance to the standard query trajectory."""
-    pts = dataset_points(spark, tables_dir)
+    pts = staged_dataset_points(spark, tables_dir)
     return knn.trajectory_min_distance(pts, default_query_id(pts))
 
 
@@ -295,7 +312,7 @@ SELECT trajectory_id, distance FROM mind
 
 def nearest_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The K nearest trajectories to the standard query trajectory, ranked."""
-    pts = dataset_points(spark, tables_dir)
+    pts = staged_dataset_points(spark, tables_dir)
     return knn.nearest_ids(pts, default_query_id(pts), params.K)
 
 
@@ -307,7 +324,7 @@ SELECT trajectory_id, distance, rank FROM nearest
 def fetch_trajectories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full records of the dataset for the ids chosen by the nearest-id ranking."""
     recs = REC.dataset_scan(records(spark, tables_dir), params.DATASET)
-    pts = P.to_points(recs)
+    pts = stage_points(spark, P.to_points(recs), "points")
     ids = knn.nearest_ids(pts, default_query_id(pts), params.K).select("trajectory_id")
     return P.fetch_trajectories(recs, ids)
 
@@ -321,7 +338,7 @@ WHERE dataset = {_D} AND trajectory_id IN (SELECT trajectory_id FROM nearest)
 def knn_trajectories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The K nearest trajectories of the standard query, returned in full."""
     recs = REC.dataset_scan(records(spark, tables_dir), params.DATASET)
-    pts = P.to_points(recs)
+    pts = stage_points(spark, P.to_points(recs), "points")
     return knn.knn_trajectories(recs, pts, default_query_id(pts), params.K)
 
 
@@ -357,7 +374,7 @@ FROM d QUALIFY rank <= {params.K}
 
 def knn_self_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every trajectory of the dataset, its K nearest other trajectories."""
-    return knn.knn_self_join(dataset_points(spark, tables_dir), params.K)
+    return knn.knn_self_join(staged_dataset_points(spark, tables_dir), params.K)
 
 
 KNN_SELF_JOIN_SQL = f"""
