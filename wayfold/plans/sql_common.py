@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect).
+"""SQL fragments shared by the SQL statements of the jobs (DuckDB dialect).
 
 ``CURRENT_RECORDS_CTE`` computes each dataset's current batch rows and
 ``CURRENT_POINTS_CTE`` their usable points; both are ``WITH`` list items.
