@@ -144,3 +144,18 @@ def test_last_position_upsert_never_goes_back_in_time(spark, data_dir, scratch):
     FX.upsert_last_positions(newer, table)
     merged = FX.upsert_last_positions(older_later, table)
     assert rows_of(merged) == rows_of(FX.vehicle_last_position(clean))
+
+
+@pytest.mark.parametrize("slice_seconds", [600, 86_400])
+def test_zone_visits_do_not_depend_on_slicing(spark, data_dir, slice_seconds):
+    from wayfold.operators.points import load_trajectories
+    from wayfold.operators.zones import zone_visits
+    from wayfold.plans import service_jobs as S
+
+    sf = os.path.join(data_dir, "odd")
+    recs = spark.read.parquet(os.path.join(sf, "trajectory_records.parquet"))
+    zones = spark.read.parquet(os.path.join(sf, "zones.parquet"))
+    got = zone_visits(load_trajectories(recs, "metro_all"), zones, slice_seconds=slice_seconds)
+    cols, expected = duck_rows(sf, S.ZONE_VISITS_SQL)
+    assert got.columns == cols
+    assert rows_of(got) == expected

@@ -15,10 +15,9 @@ grouped minimum of the arrival time, which is exact whatever the batch
 boundaries were.
 
 Per-vehicle sequence reports (trips, zone entries) need each fix's
-predecessor.  One vehicle may send a large share of the feed, so the
-predecessor is found inside (vehicle, day) slices and only each slice's first
-row looks back to the previous slice, through a small per-slice table: no
-task ever orders a whole vehicle's history.
+predecessor.  One vehicle may send a large share of the feed, so they use
+the sliced sequence helpers of ``wayfold.operators.sequences``: no task ever
+orders a whole vehicle's history.
 """
 
 from __future__ import annotations
@@ -27,16 +26,15 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wayfold.geometry import Box
 from wayfold.operators.boxjoin import box_point_join
+from wayfold.operators.sequences import SLICE_SECONDS, number_runs, with_previous
 from wayfold.operators.zones import zone_boxes
 from wayfold.session import read_parquet_or_empty
 
 LATE_AFTER_SECONDS = 3600
 FIX_KEY = ["vehicle_id", "trajectory_id", "timestamp", "latitude", "longitude"]
-SLICE_SECONDS = 86_400
 WINDOW_SECONDS = 300
 
 
@@ -210,30 +208,6 @@ def write_assembled_dataset(assembled: DataFrame, path: str, dataset: str) -> No
     assembled.withColumn("dataset", F.lit(dataset)).write.mode("overwrite").partitionBy("dataset").parquet(path)
 
 
-def with_previous(rows: DataFrame, key: str = "vehicle_id", slice_seconds: int = SLICE_SECONDS) -> DataFrame:
-    """Add ``prev_ts, prev_lat, prev_lon``: each row's predecessor in its ``key``'s time order.
-
-    Rows are ordered by (timestamp, latitude, longitude).  Predecessors are
-    found inside (key, day) slices; a slice's first row takes the last row
-    of the key's previous non-empty slice from a per-slice table.
-    """
-    sliced = rows.withColumn("_slice", F.floor(F.col("timestamp") / F.lit(int(slice_seconds))))
-    order = [F.col("timestamp"), F.col("latitude"), F.col("longitude")]
-    w = Window.partitionBy(key, "_slice").orderBy(*order)
-    local = sliced.withColumn("_prev", F.lag(F.struct("timestamp", "latitude", "longitude")).over(w))
-    last = sliced.groupBy(key, "_slice").agg(F.max(F.struct("timestamp", "latitude", "longitude")).alias("_last"))
-    ws = Window.partitionBy(key).orderBy("_slice")
-    carry = last.select(key, "_slice", F.lag("_last").over(ws).alias("_carry"))
-    joined = local.join(carry, [key, "_slice"])
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    return joined.select(
-        *[c for c in rows.columns],
-        prev.getField("timestamp").alias("prev_ts"),
-        prev.getField("latitude").alias("prev_lat"),
-        prev.getField("longitude").alias("prev_lon"),
-    )
-
-
 def vehicle_positions(clean: DataFrame) -> DataFrame:
     """Each vehicle's distinct (timestamp, latitude, longitude), trip ids ignored."""
     return clean.select("vehicle_id", "timestamp", "latitude", "longitude").distinct()
@@ -242,26 +216,16 @@ def vehicle_positions(clean: DataFrame) -> DataFrame:
 def sessionize(clean: DataFrame, gap_seconds: int = 600, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Cut each vehicle's fixes into trips wherever it is silent longer than ``gap_seconds``.
 
-    Trip numbers are running counts of trip starts; they are computed per
-    (vehicle, slice) and offset by the starts of the vehicle's earlier
-    slices, so no window spans a whole vehicle.
+    Trip numbers are running counts of trip starts, computed per
+    (vehicle, slice) and offset by the starts of earlier slices, so no
+    window spans a whole vehicle.
     """
-    rows = with_previous(vehicle_positions(clean), slice_seconds=slice_seconds)
+    rows = with_previous(vehicle_positions(clean), ["vehicle_id"], slice_seconds)
     starts = rows.withColumn(
         "_start",
         (F.col("prev_ts").isNull() | ((F.col("timestamp") - F.col("prev_ts")) > F.lit(int(gap_seconds)))).cast("int"),
-    ).withColumn("_slice", F.floor(F.col("timestamp") / F.lit(int(slice_seconds))))
-    order = [F.col("timestamp"), F.col("latitude"), F.col("longitude")]
-    w = Window.partitionBy("vehicle_id", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = starts.withColumn("_local_no", F.sum("_start").over(w))
-    per_slice = starts.groupBy("vehicle_id", "_slice").agg(F.sum("_start").alias("_n"))
-    ws = Window.partitionBy("vehicle_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_slice.select(
-        "vehicle_id", "_slice", F.coalesce(F.sum("_n").over(ws), F.lit(0)).alias("_offset")
-    )
-    numbered = local.join(offsets, ["vehicle_id", "_slice"]).withColumn(
-        "session_no", (F.col("_local_no") + F.col("_offset")).cast("int")
     )
+    numbered = number_runs(starts, ["vehicle_id"], "_start", "session_no", slice_seconds)
     return numbered.groupBy("vehicle_id", "session_no").agg(
         F.min("timestamp").alias("start_ts"),
         F.max("timestamp").alias("end_ts"),
@@ -305,7 +269,7 @@ def upsert_last_positions(batch_positions: DataFrame, table: str) -> DataFrame:
 
 def zone_entry_alerts(clean: DataFrame, zones: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One alert per zone entry: a fix inside a zone whose predecessor was outside it (or absent)."""
-    rows = with_previous(vehicle_positions(clean), slice_seconds=slice_seconds)
+    rows = with_previous(vehicle_positions(clean), ["vehicle_id"], slice_seconds)
     boxes = zone_boxes(zones).select("zone_id", "lat_lo", "lat_hi", "lon_lo", "lon_hi")
     inside = box_point_join(rows, boxes).select(
         "zone_id", "vehicle_id", "timestamp", "latitude", "longitude", "prev_ts", "prev_lat", "prev_lon"
