@@ -196,3 +196,33 @@ def test_pruned_nearest_equals_brute_force(spark, seed, pair_limit, monkeypatch)
         for k in (0, 1, 5, 100):
             got = [tuple(r) for r in knn.nearest_ids(df, q, k).orderBy("rank").collect()]
             assert got == _brute_nearest(rows, q, k)
+
+
+@pytest.mark.parametrize("grid_pairs", [0, 10**12])
+def test_batch_ranking_equals_brute_force_on_both_first_levels(spark, grid_pairs, monkeypatch):
+    monkeypatch.setattr(knn, "GRID_SEARCH_PAIRS", grid_pairs)
+    monkeypatch.setattr(knn, "BOX_CELL", 0.02)
+    rnd = random.Random(11)
+    rows = []
+    for tid in range(1, 80):
+        x, y = rnd.uniform(0, 0.3), rnd.uniform(0, 0.3)
+        if tid % 17 == 0:
+            x, y = 5.0, 5.0  # an isolated trajectory far from the rest
+        for _ in range(rnd.randint(1, 6)):
+            x += rnd.uniform(-0.01, 0.01)
+            y += rnd.uniform(-0.01, 0.01)
+            rows.append((tid, round(x, 4), round(y, 4)))
+    rows.append((79, 0.9, 0.9))  # a long trajectory whose box spans many cells
+    df = spark.createDataFrame(
+        [(t, 1, i, 0, a, b) for i, (t, a, b) in enumerate(rows)],
+        "trajectory_id long, vehicle_id long, point_idx int, timestamp long, latitude double, longitude double",
+    ).withColumn("dataset", F.lit("d"))
+    reqs = spark.createDataFrame(
+        [(i, "d", q, k) for i, (q, k) in enumerate([(1, 5), (17, 3), (34, 100), (79, 4), (5, 0), (999, 2)])],
+        "request_id long, dataset string, query_id long, k int",
+    )
+    got = {}
+    for r in knn.nearest_for_requests(df, reqs).collect():
+        got.setdefault(r.request_id, []).append((r.trajectory_id, r.distance, r.rank))
+    for rid, q, k in [(r.request_id, r.query_id, r.k) for r in reqs.collect()]:
+        assert sorted(got.get(rid, []), key=lambda x: x[2]) == _brute_nearest(rows, q, k)
