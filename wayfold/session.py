@@ -65,3 +65,27 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+class scoped_conf:
+    """Set a session setting for the duration of a ``with`` block, then restore it."""
+
+    def __init__(self, spark: SparkSession, key: str, value: str):
+        self.spark, self.key, self.value = spark, key, value
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get(self.key, None)
+        self.spark.conf.set(self.key, self.value)
+        return self
+
+    def __exit__(self, *exc):
+        if self.previous is None:
+            self.spark.conf.unset(self.key)
+        else:
+            self.spark.conf.set(self.key, self.previous)
+        return False
+
+
+def dynamic_overwrite(spark: SparkSession) -> scoped_conf:
+    """Overwrite only the partitions a write touches, for the duration of a block."""
+    return scoped_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.points import to_points
+from wayfold.session import dynamic_overwrite
 from wayfold.sources import json_bodies as J
 
 
@@ -52,9 +53,12 @@ def ingest_uploads(spark: SparkSession, bodies: DataFrame, root: str) -> DataFra
 
     Returns the catalog rows written for this ingest.
     """
-    paths = _paths(root)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    with dynamic_overwrite(spark):
+        return _ingest(spark, bodies, root)
+
 
+def _ingest(spark: SparkSession, bodies: DataFrame, root: str) -> DataFrame:
+    paths = _paths(root)
     judged = J.upload_validation(bodies)
     (
         judged.where(~F.col("accepted"))

@@ -31,7 +31,7 @@ from wayfold.geometry import Box
 from wayfold.operators.boxjoin import box_point_join
 from wayfold.operators.sequences import SLICE_SECONDS, number_runs, with_previous
 from wayfold.operators.zones import zone_boxes
-from wayfold.session import read_parquet_or_empty
+from wayfold.session import dynamic_overwrite, read_parquet_or_empty
 
 LATE_AFTER_SECONDS = 3600
 FIX_KEY = ["vehicle_id", "trajectory_id", "timestamp", "latitude", "longitude"]
@@ -203,9 +203,8 @@ def trajectory_assembly(clean: DataFrame) -> DataFrame:
 
 def write_assembled_dataset(assembled: DataFrame, path: str, dataset: str) -> None:
     """Store assembled records as a named dataset, replacing that dataset's partition."""
-    spark = assembled.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    assembled.withColumn("dataset", F.lit(dataset)).write.mode("overwrite").partitionBy("dataset").parquet(path)
+    with dynamic_overwrite(assembled.sparkSession):
+        assembled.withColumn("dataset", F.lit(dataset)).write.mode("overwrite").partitionBy("dataset").parquet(path)
 
 
 def vehicle_positions(clean: DataFrame) -> DataFrame:

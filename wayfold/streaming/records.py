@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.knn import nearest_ids
 from wayfold.operators.points import to_points
-from wayfold.session import read_parquet_or_empty
+from wayfold.session import dynamic_overwrite, read_parquet_or_empty
 from wayfold.sources.records import current_batches
 
 CATALOG_SCHEMA = "dataset string, batch_id bigint, uploaded_at timestamp, epoch bigint"
@@ -60,8 +60,12 @@ def stored_current_points(spark: SparkSession, store: str, dataset: str) -> Data
 
 def store_record_batch(batch: DataFrame, epoch: int, store: str) -> DataFrame:
     """Store one micro-batch of records; returns the (dataset, batch_id) pairs written."""
+    with dynamic_overwrite(batch.sparkSession):
+        return _store_record_batch(batch, epoch, store)
+
+
+def _store_record_batch(batch: DataFrame, epoch: int, store: str) -> DataFrame:
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     paths = _paths(store)
     arrived = batch.groupBy("dataset", "batch_id").agg(F.max("uploaded_at").alias("uploaded_at"))
     known = read_catalog(spark, store)
