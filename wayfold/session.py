@@ -52,6 +52,16 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared work folder and read it back.
+
+    This cuts the lineage like a checkpoint, but keeps the rows columnar and compressed.
+    """
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
