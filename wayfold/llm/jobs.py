@@ -16,8 +16,12 @@ from wayfold.llm.language_id import LanguageModel, fit_languages, identify_langu
 from wayfold.llm.line_runs import drop_repeated_lines
 from wayfold.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from wayfold.llm.repeated_passages import drop_repeated_passages
+from wayfold.llm.secrets import CONFIRMED_KINDS, PATTERN_KINDS, find_secrets
 from wayfold.llm.shingle_join import similar_groups
-from wayfold.session import read_table
+from wayfold.llm.token_files import read_token_checksums, read_token_counts, write_token_files
+from wayfold.llm.vector_graph import near_duplicate_vectors
+from wayfold.llm.web_archive import read_index, write_archive
+from wayfold.session import new_work_path, read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,6 +33,11 @@ def _sha256(text: Column | str) -> Column:
     return F.sha2(F.encode(text, "utf-8"), 256)
 
 
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings, at a cosine of 0.95."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, with whether they decode to the text again."""
     docs, table = read_table(spark, tables_dir, "documents"), load_pieces(tokenizer_file("piece_bpe_32k.model"))
@@ -52,6 +61,48 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to training files, and check what the files hold."""
+    path = new_work_path(spark, "tokens")
+    docs = read_table(spark, tables_dir, "documents")
+    write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    return (
+        read_token_counts(spark, path)
+        .join(read_token_checksums(spark, path), "doc_id")
+        .select("doc_id", "start", "n_tokens", "ids_crc32")
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and where all of them stand."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    names = F.array(*(F.lit(k) for k in PATTERN_KINDS + CONFIRMED_KINDS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == PATTERN_KINDS.index(kind))).cast("long")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ","
+        )
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        _sha256(listed("found")).alias("base_sha256"),
+        listed(F.sort_array(F.concat("found", "confirmed"))).alias("spans"),
+    )
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, and read the ordered capture index back from the archives."""
+    path = new_work_path(spark, "archive")
+    write_archive(read_table(spark, tables_dir, "pages"), path)
+    return read_index(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "range", "place"
+    )
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 

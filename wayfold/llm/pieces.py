@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.wordhash import span_hashes, text_slices, utf8_buffers
+from wayfold.llm.wordhash import gather_runs, span_hashes, text_slices, utf8_buffers
 from wayfold.session import scoped_conf, stage
 
 #: Units up to this length have their boundaries in one 64-bit mask; longer ones are merged in Python.
@@ -252,12 +252,6 @@ def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "rows": [sink.getvalue().to_pybytes()]})
 
 
-def _gather(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The concatenated runs of ``values`` beginning at ``first``."""
-    ends = np.cumsum(sizes)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - sizes), sizes)]
-
-
 def _look_up(shared):
     """Replace the units of a partition's texts by their ids."""
 
@@ -290,7 +284,7 @@ def _look_up(shared):
                     {
                         "doc_id": rows["doc_id"],
                         "ids": pa.ListArray.from_arrays(
-                            pa.array(bounds, pa.int32()), pa.array(_gather(values, begin[which], size[which]), pa.int32())
+                            pa.array(bounds, pa.int32()), pa.array(gather_runs(values, begin[which], size[which]), pa.int32())
                         ),
                     }
                 )

@@ -172,3 +172,9 @@ def select_runs(words: Words, length: int, window: int) -> tuple[np.ndarray, np.
         return starts, starts, runs
     offsets = sliding_window_view(runs, window - length + 1)[starts].argmin(axis=1)
     return starts, starts + offsets, runs
+
+
+def gather_runs(values: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``first``, one after the other."""
+    ends = np.cumsum(sizes)
+    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - sizes), sizes)]
