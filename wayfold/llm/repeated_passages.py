@@ -72,9 +72,13 @@ def _run_rows(rows: pa.RecordBatch, words: Words, runs: np.ndarray, starts: np.n
     later = ids > np.repeat(ids[begins], sizes)
     decided = later if last or not len(begins) else np.repeat(np.logical_or.reduceat(later, begins), sizes)
     own = mix(ids.astype(np.uint64) + mix(starts.astype(np.uint64)))
+    keys = np.where(later, own, hashes).view(np.int64)
+    # Rows of one document go out together, which compresses its repeated columns in the shuffle.
+    back = np.argsort(starts, kind="stable")
+    keys, decided, starts, text, ids = keys[back], decided[back], starts[back], text[back], ids[back]
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.where(later, own, hashes).view(np.int64)),
+            pa.array(keys),
             pa.array(decided),
             pa.array(ids),
             pa.array(rows["content"].to_numpy()[text]),
