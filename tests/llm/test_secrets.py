@@ -20,7 +20,7 @@ def _key(numbers=8, size=40):
 
 
 def _token(header):
-    part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
+    part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
     return f"{part(header)}.{part({'sub': 'nobody'})}.c2lnbmF0dXJl"
 
 
@@ -50,7 +50,7 @@ def test_structure_is_checked():
     assert is_private_key(key) and not is_private_key(key[:-1]) and not is_private_key(key + b"\0")
     assert not is_private_key(b"") and not is_private_key(b"\x30\x84\xff\xff\xff\xff")
     pem = f"-----BEGIN RSA PRIVATE KEY-----\n{body[:64]}\n{body[64:]}\n-----END RSA PRIVATE KEY-----"
-    kinds = lambda text: [k for _, k, _ in confirmed_spans(text)]
+    kinds = lambda text: [k for _, k, _ in confirmed_spans(text)]
     assert kinds(f"see {pem} there") == [3]
     assert kinds(pem.replace(body[:8], "AAAAAAAA")) == []
     assert kinds(f"x {body} y") == [4] and kinds(f"x {key.hex()} y") == [4]

@@ -1,15 +1,16 @@
 """Encoding into SentencePiece ids and decoding back, on a relational lattice.
 
 A text's segmentation falls apart into units that no piece of the vocabulary spans, mostly
-words.  Few units are new once a part of the corpus has been seen, so units are segmented once
-per partition of the input and looked up from there on:
+words.  The units that recur most form a lexicon of bounded size, segmented once by Spark:
 
-1. Every distinct unit is exploded into its substrings of bounded length.
+1. Every unit is exploded into its substrings of bounded length.
 2. An equi-join with the piece table keeps the substrings that are pieces: the edges of the
    unit's lattice.
 3. The edges are grouped by unit, and a higher-order ``aggregate`` folds them into the unit's
    segmentation.
-4. Texts travel once, compressed, to meet the units of their partition.
+
+The lexicon goes to every task, which looks its texts' units up and merges the rare ones itself,
+by the same rule.  Texts are never shuffled.
 
 For a byte-pair vocabulary the fold merges, step by step, the two neighbouring symbols whose
 union is the best piece, which gives the ids of the SentencePiece library.  The state of the
@@ -19,6 +20,7 @@ fold is a bit mask of the symbol boundaries.
 from __future__ import annotations
 
 import heapq
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -26,16 +28,19 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.wordhash import gather_runs, span_hashes, text_slices, utf8_buffers
+from wayfold.llm.id_memory import IdMemory
+from wayfold.llm.wordhash import span_hashes, text_slices, utf8_buffers
 from wayfold.session import scoped_conf, stage
 
 #: Units up to this length have their boundaries in one 64-bit mask; longer ones are merged in Python.
 MASK_CHARACTERS = 61
 
+#: Units in the lexicon; about 10 MB.
+LEXICON = 200_000
+
 _SPACE = "▁"
 _UNKNOWN = 3
 
@@ -162,33 +167,29 @@ def _split_units(texts: pa.Array, table: PieceTable) -> _Units:
     return _Units(data, begin, end, np.searchsorted(begin, bounds), span_hashes(data, begin, end))
 
 
-def _new_units(shared):
-    """The distinct units of each partition, with a hash."""
+def _recurring_units(shared):
+    """The units that occur more than once in a slice of texts, with a hash and how often."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seen = TaskContext.get().partitionId(), np.empty(0, np.uint64)
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 units = _split_units(rows["text"], shared.value)
-                hashes, at = np.unique(units.hashes, return_index=True)
-                place = np.minimum(np.searchsorted(seen, hashes), max(len(seen) - 1, 0))
-                new = seen[place] != hashes if len(seen) else np.ones(len(hashes), bool)
-                hashes, at = hashes[new], at[new]
-                seen = np.sort(np.concatenate([seen, hashes]), kind="stable")
+                hashes, at, counts = np.unique(units.hashes, return_index=True, return_counts=True)
+                again = counts > 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.full(len(at), part, np.int32)),
-                        pa.array(hashes.view(np.int64)),
-                        pa.array([units.text(k) for k in at.tolist()], pa.string()),
+                        pa.array(hashes[again].view(np.int64)),
+                        pa.array([units.text(k) for k in at[again].tolist()], pa.string()),
+                        pa.array(counts[again]),
                     ],
-                    names=["part", "unit_hash", "unit"],
+                    names=["unit_hash", "unit", "n"],
                 )
 
     return run
 
 
 def segment_units(units: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``part, unit_hash, ids`` of units made of known characters, of up to ``MASK_CHARACTERS`` each.
+    """``unit_hash, ids`` of units made of known characters, of up to ``MASK_CHARACTERS`` each.
 
     ``pieces`` has ``piece, rank, id``; the least rank is merged first.
     """
@@ -216,16 +217,16 @@ def segment_units(units: DataFrame, pieces: DataFrame, longest: int) -> DataFram
         (bit(end) - bit(start + 1)).alias("inside"),
     )
     lattice = (
-        units.select("part", "unit_hash", size.alias("size"), F.explode(spans).alias("span"))
-        .select("part", "unit_hash", "size", "span.*")
+        units.select("unit_hash", size.alias("size"), F.explode(spans).alias("span"))
+        .select("unit_hash", "size", "span.*")
         .join(F.broadcast(pieces), "piece")
-        .groupBy("part", "unit_hash")
+        .groupBy("unit_hash")
         .agg(F.sort_array(F.collect_list(edge)).alias("edges"), F.first("size").alias("size"))
     )
 
     def merge(mask, _):
         # The best edge between two boundaries with exactly one boundary left inside.
-        fits = lambda e: (mask.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(mask.bitwiseAND(e["inside"])) == 1)
+        fits = lambda e: (mask.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(mask.bitwiseAND(e["inside"])) == 1)
         best = F.get(F.filter("edges", fits), F.lit(0))
         return F.coalesce(mask.bitwiseAND(F.bitwise_not(best["inside"])), mask)
 
@@ -236,86 +237,73 @@ def segment_units(units: DataFrame, pieces: DataFrame, longest: int) -> DataFram
     )
     in_order = F.sort_array(F.transform(used, lambda e: F.struct(e["start"].alias("start"), e["id"].alias("id"))))
     return lattice.withColumn("mask", boundaries).select(
-        "part", "unit_hash", F.transform(in_order, lambda e: e["id"]).alias("ids")
+        "unit_hash", F.transform(in_order, lambda e: e["id"]).alias("ids")
     )
 
 
-def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of rows as compressed Arrow streams, under the number of their partition."""
-    part = TaskContext.get().partitionId()
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
-    for batch in batches:
-        for rows in text_slices(batch, "text"):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-                writer.write(rows)
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "rows": [sink.getvalue().to_pybytes()]})
+_memories: dict[str, IdMemory] = {}
 
 
-def _look_up(shared):
-    """Replace the units of a partition's texts by their ids."""
+def _look_up(table_shared, lexicon_shared):
+    """Replace the units of texts by their ids."""
 
-    def run(texts: pa.Table, units: pa.Table) -> pa.Table:
-        table = shared.value
-        known = units["unit_hash"].to_numpy().view(np.uint64)
-        order = np.argsort(known)
-        known = known[order]
-        lists = units["ids"].combine_chunks()
-        offsets = lists.offsets.to_numpy() if len(lists) else np.zeros(1, np.int32)
-        ids = lists.values.to_numpy() if len(lists) else np.empty(0, np.int32)
-        first, sizes = offsets[:-1][order], np.diff(offsets)[order]
-        out = []
-        for packed in texts["rows"].to_pylist():
-            rows = pa.ipc.open_stream(packed).read_all()
-            cut = _split_units(rows["text"].combine_chunks(), table)
-            hashes, at, which = np.unique(cut.hashes, return_index=True, return_inverse=True)
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            found = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-            # Characters outside the vocabulary and very long units are not in the lattice.
-            rest = [table.merge(cut.text(k)) for k in at[~found].tolist()]
-            lengths = np.array([len(x) for x in rest], np.int64)
-            begin, size = np.empty(len(hashes), np.int64), np.empty(len(hashes), np.int64)
-            begin[found], size[found] = first[place[found]], sizes[place[found]]
-            begin[~found], size[~found] = len(ids) + np.cumsum(lengths) - lengths, lengths
-            values = np.concatenate([ids, *(np.array(x, np.int32) for x in rest)])
-            bounds = np.r_[0, np.cumsum(size[which])][cut.first]
-            out.append(
-                pa.table(
-                    {
-                        "doc_id": rows["doc_id"],
-                        "ids": pa.ListArray.from_arrays(
-                            pa.array(bounds, pa.int32()), pa.array(gather_runs(values, begin[which], size[which]), pa.int32())
-                        ),
-                    }
-                )
-            )
-        return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
+    def memory() -> IdMemory:
+        # A worker keeps what it learned from one task to the next.
+        if lexicon_shared.value["key"] not in _memories:
+            _memories.clear()
+            _memories[lexicon_shared.value["key"]] = IdMemory()
+        found = _memories[lexicon_shared.value["key"]]
+        if not len(found.known):
+            found.add(lexicon_shared.value["hashes"], lexicon_shared.value["ids"])
+        return found
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = table_shared.value
+        for batch in batches:
+            for rows in text_slices(batch, "text"):
+                units = _split_units(rows["text"], table)
+                merge = lambda at: [table.merge(units.text(k)) for k in at.tolist()]
+                ids, sizes = memory().ids_of(units.hashes, merge)
+                bounds = np.r_[0, np.cumsum(sizes)][units.first]
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], lists], names=["doc_id", "ids"])
 
     return run
 
 
+def _lexicon(texts: DataFrame, table: PieceTable, shared) -> dict:
+    """The most frequent units with their ids; at most ``LEXICON`` of them reach the driver."""
+    spark = texts.sparkSession
+    units = (
+        texts.mapInArrow(_recurring_units(shared), "unit_hash long, unit string, n long")
+        .where(F.char_length("unit") <= MASK_CHARACTERS)
+        .groupBy("unit_hash", "unit")
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "unit")
+        .limit(LEXICON)
+    )
+    pieces = spark.createDataFrame(
+        [(piece, rank, i) for piece, (rank, i) in table.rank.items()], "piece string, rank double, id int"
+    )
+    # The lattice is a hundred times its units, so these are spread before they are exploded.
+    spread = stage(units, "frequent-units").repartition(64, "unit_hash")
+    # Groups are small and many; hashing them avoids a sort of all edges.
+    with scoped_conf(spark, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", str(1 << 16)):
+        found = segment_units(spread, pieces, max(map(len, table.rank))).toArrow()
+    hashes = found["unit_hash"].to_numpy().view(np.uint64)
+    return {"key": uuid.uuid4().hex, "hashes": hashes, "ids": found["ids"].to_pylist()}
+
+
 def encode_pieces(docs: DataFrame, table: PieceTable, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id, ids`` for every row of ``docs``: the ids of its whole text.
 
     A null or empty text has no ids.  Other columns of ``docs`` are not read.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(table)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(table)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    in_lattice = F.char_length("unit") <= MASK_CHARACTERS
-    units = texts.mapInArrow(_new_units(shared), "part int, unit_hash long, unit string").where(in_lattice)
-    pieces = spark.createDataFrame(
-        [(piece, rank, i) for piece, (rank, i) in table.rank.items()], "piece string, rank double, id int"
-    )
-    # Groups are small and many; hashing them avoids a sort of all edges.
-    with scoped_conf(spark, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", str(1 << 20)):
-        segmented = stage(
-            segment_units(units.repartition("part", "unit_hash"), pieces, max(map(len, table.rank))), "units"
-        )
-    packed = texts.mapInArrow(_packed_texts, "part int, rows binary")
-    return (
-        packed.groupBy("part").cogroup(segmented.groupBy("part")).applyInArrow(_look_up(shared), "doc_id long, ids array<int>")
-    )
+    lexicon = context.broadcast(_lexicon(texts, table, shared))
+    return texts.mapInArrow(_look_up(shared, lexicon), "doc_id long, ids array<int>")
 
 
 def decode_pieces(encoded: DataFrame, table: PieceTable, ids_column: str = "ids") -> DataFrame:
@@ -328,7 +316,7 @@ def decode_pieces(encoded: DataFrame, table: PieceTable, ids_column: str = "ids"
         pieces = [p.encode("utf-8") for p in table.pieces]
         for value, i in enumerate(table.byte_ids):
             pieces[i] = bytes([value])
-        join = lambda x: b"".join([pieces[i] for i in x.tolist()])[1:].decode("utf-8", "replace")
+        join = lambda x: b"".join([pieces[i] for i in x.tolist()])[1:].decode("utf-8", "replace")
         return ids.map(join, na_action="ignore")
 
     return encoded.withColumn("text", decode(ids_column))

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.llm.wordhash import WHITE_SPACE, Words, mix, select_runs, split_words, text_slices, word_rule
@@ -158,6 +158,13 @@ def _joined(words: Words, keep: np.ndarray, kept: np.ndarray) -> pa.Array:
     ).cast(pa.string())
 
 
+def _plain(docs: DataFrame, column: str, name: str, kind: str) -> Column:
+    """The column under the given name and type; untouched if it has them, so that equal shuffles are shared."""
+    if column == name and docs.schema[column].dataType.simpleString() == kind:
+        return F.col(column)
+    return F.col(column).cast(kind).alias(name)
+
+
 def drop_repeated_passages(
     docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -172,9 +179,9 @@ def drop_repeated_passages(
     ``docs`` are not read.
     """
     texts = docs.select(
-        F.col(id_column).cast("long").alias("doc_id"),
+        _plain(docs, id_column, "doc_id", "bigint"),
         F.xxhash64(text_column).alias("content"),
-        F.col(text_column).alias("text"),
+        _plain(docs, text_column, "text", "string"),
     )
     named = texts.where(F.col("doc_id").isNotNull())
     rows, before = named, None

@@ -104,7 +104,7 @@ def _count_keys(shingle: int, part_bits: int):
 
 def _sum_keys(table: pa.Table) -> pa.Table:
     """The bitmap slots of one part's repeated shingles, with the power of two that their count reaches."""
-    read = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.uint32)
+    read = lambda name: np.frombuffer(b"".join(table[name].to_pylist()), np.uint32)
     once, often, counts = read("once"), read("often"), read("counts")
     keys = np.concatenate([once, often])
     order = np.argsort(keys, kind="stable")

@@ -20,10 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfold.llm.wordhash import WHITE_SPACE, gather_runs, span_hashes, text_slices, utf8_buffers, word_rule
-
-#: Words a worker remembers before it starts afresh; about 40 bytes each.
-REMEMBERED_WORDS = 2_000_000
+from wayfold.llm.id_memory import IdMemory
+from wayfold.llm.wordhash import WHITE_SPACE, span_hashes, text_slices, utf8_buffers, word_rule
 
 #: Documents per folder of files; each folder is sorted by one task.
 DOCUMENTS_PER_SHARD = 10_000
@@ -61,8 +59,8 @@ _KIND = _kinds()
 class WordEncoder:
     """Encodes texts with a tokenizer file through a memory of words.
 
-    It suits tokenizers that read A-Z as a-z and split at white space and between letters and
-    signs.
+    It suits tokenizers that read A-Z as a-z, split at white space and between letters and
+    signs, and mark the last token of a word with ``</w>``.
     """
 
     def __init__(self, path: str):
@@ -72,38 +70,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         special = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special]
         self.separator, self.separator_text = special[0]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.first, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
-
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word; many words share a call, parted by a special token."""
-        out: list[list[int]] = [[] for _ in words]
-        plain = [k for k, w in enumerate(words) if "<" not in w]
-        for k in range(0, len(plain), 1000):
-            group = plain[k : k + 1000]
-            joined = self.separator_text.join(words[i] for i in group)
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.int64)
-            parts = np.split(ids, np.flatnonzero(ids == self.separator))
-            for i, part in zip(group, parts):
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.memory = IdMemory()
+
+    def _encode_joined(self, words: list[str], separator: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([separator.join(words)], add_special_tokens=False)
+        return np.array(found[0].ids, np.int64)
+
+    def _encode_words(self, words: list[str]) -> list:
+        """Ids of each word.  Many words share a call, parted by their last tokens or a special token."""
+        out: list = [()] * len(words)
+        letters = [k for k, w in enumerate(words) if w.isalpha() and w.lower().isalpha()]
+        signs = [k for k, w in enumerate(words) if not (w.isalpha() and w.lower().isalpha()) and "<" not in w]
+        for k in range(0, len(letters), 1000):
+            group = letters[k : k + 1000]
+            ids = self._encode_joined([words[i] for i in group], " ")
+            for i, part in zip(group, np.split(ids, np.flatnonzero(self.ends_word[ids]) + 1)):
+                out[i] = part.tolist()
+        for k in range(0, len(signs), 1000):
+            group = signs[k : k + 1000]
+            ids = self._encode_joined([words[i] for i in group], self.separator_text)
+            for i, part in zip(group, np.split(ids, np.flatnonzero(ids == self.separator))):
                 out[i] = part[part != self.separator].tolist()
-        rest = [k for k, w in enumerate(words) if "<" in w]
-        for i, found in zip(rest, self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)):
-            out[i] = found.ids
+        for i in (k for k, w in enumerate(words) if "<" in w):
+            out[i] = self.tokenizer.encode(words[i], add_special_tokens=False).ids
         return out
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        lists = self._encode_words(words)
-        sizes = np.array([len(x) for x in lists], np.int64)
-        new = len(self.first) - 1 + np.arange(len(words))
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.int32) for x in lists)])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known, self.place = known[order], np.concatenate([self.place, new])[order]
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin (one more entry than texts)."""
         data, bounds = utf8_buffers(texts)
@@ -113,17 +107,11 @@ class WordEncoder:
         new_word = (before == 0) | ((kind == 3) & ((before == 1) | (before == 2))) | ((kind == 1) & (before == 3))
         begin = np.flatnonzero((kind != 0) & new_word)
         ends = np.flatnonzero((kind != 0) & np.r_[(new_word | (kind == 0))[1:], True][: len(kind)] ) + 1
-        hashes, at, which = np.unique(span_hashes(data, begin, ends, _FOLDED), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
-        spot = np.minimum(np.searchsorted(self.known, hashes), max(len(self.known) - 1, 0))
-        new = self.known[spot] != hashes if len(self.known) else np.ones(len(hashes), bool)
-        if new.any():
-            self._learn(hashes[new], [data[begin[k] : ends[k]].tobytes().decode("utf-8") for k in at[new].tolist()])
-            spot = np.searchsorted(self.known, hashes)
-        row = self.place[spot][which]
-        sizes = np.diff(self.first)[row]
-        return gather_runs(self.ids, self.first[row], sizes), np.r_[0, np.cumsum(sizes)][np.searchsorted(begin, bounds)]
+        ids, sizes = self.memory.ids_of(
+            span_hashes(data, begin, ends, _FOLDED),
+            lambda at: self._encode_words([data[begin[k] : ends[k]].tobytes().decode("utf-8") for k in at.tolist()]),
+        )
+        return ids, np.r_[0, np.cumsum(sizes)][np.searchsorted(begin, bounds)]
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -81,7 +81,7 @@ def write_archive(
         _header("Content-Length", F.col("size").cast("string")),
         F.lit(_CRLF),
     )
-    record_id = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
+    record_id = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     refers = F.concat(
         _header("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         _header("WARC-Refers-To", record_id(F.col("holder.page_id"))),
@@ -167,7 +167,7 @@ def _order(entry: tuple) -> tuple:
 
 def _entry(file: str, offset: int, length: int, fields: dict[str, str], block: bytes) -> tuple:
     """One index entry; size and digest of a stored payload are taken from its bytes."""
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
+    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">"))
     http, _, payload = block.partition(b"\r\n\r\n")
     if fields["warc-type"] == "revisit":
         size = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
