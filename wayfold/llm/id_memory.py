@@ -9,7 +9,7 @@ import numpy as np
 from wayfold.llm.wordhash import gather_runs
 
 #: Words remembered before starting afresh; about 40 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class IdMemory:

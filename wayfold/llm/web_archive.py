@@ -66,12 +66,15 @@ def write_archive(
     captures = captures.withColumns(
         {"digest": F.sha1(F.encode("html", "utf-8")), "size": F.octet_length("html").cast("long")}
     )
-    holders = (
+    # Written first, so that its size is known: Spark then sends a small table to the pages
+    # instead of shuffling them.
+    holders = stage(
         captures.where(F.col("size") >= LEAST_SHARED_BYTES)
         .groupBy("digest", "size")
         .agg(F.max(F.struct("page_id", "url", "date")).alias("holder"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .drop("copies")
+        .drop("copies"),
+        "shared-payloads",
     )
     revisit = F.col("holder.page_id") != F.col("page_id")
     # The length of a revisit's HTTP header is that of the payload it stands for.
