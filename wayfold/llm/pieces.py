@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.id_memory import IdMemory
+from wayfold.llm.id_memory import IdMemory, small_batches
 from wayfold.llm.wordhash import span_hashes, text_slices, utf8_buffers
 from wayfold.session import scoped_conf, stage
 
@@ -303,7 +303,8 @@ def encode_pieces(docs: DataFrame, table: PieceTable, id_column: str = "doc_id",
     shared = context.broadcast(table)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     lexicon = context.broadcast(_lexicon(texts, table, shared))
-    return texts.mapInArrow(_look_up(shared, lexicon), "doc_id long, ids array<int>")
+    with small_batches(docs.sparkSession):
+        return stage(texts.mapInArrow(_look_up(shared, lexicon), "doc_id long, ids array<int>"), "piece-ids")
 
 
 def decode_pieces(encoded: DataFrame, table: PieceTable, ids_column: str = "ids") -> DataFrame:

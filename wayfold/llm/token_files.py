@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfold.llm.id_memory import IdMemory
+from wayfold.llm.id_memory import IdMemory, small_batches
 from wayfold.llm.wordhash import WHITE_SPACE, span_hashes, text_slices, utf8_buffers, word_rule
 
 #: Documents per folder of files; each folder is sorted by one task.
@@ -163,14 +163,13 @@ def write_token_files(
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     shards = texts.count() // DOCUMENTS_PER_SHARD + 1
     cuts = texts.agg(F.percentile_approx("doc_id", [k / shards for k in range(1, shards + 1)])).first()[0] or []
-    (
+    files = (
         encode_texts(texts, tokenizer_path, end_id, sorted(set(cuts[:-1])))
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "doc_id", "n_tokens")
-        .write.options(**PARQUET_OPTIONS)
-        .partitionBy("shard")
-        .parquet(path)
     )
+    with small_batches(docs.sparkSession):
+        files.write.options(**PARQUET_OPTIONS).partitionBy("shard").parquet(path)
 
 
 def read_token_counts(spark: SparkSession, path: str) -> DataFrame:
