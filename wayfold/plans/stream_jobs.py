@@ -71,7 +71,7 @@ SELECT vehicle_id, day, count(*) AS n_rows, count(*) FILTER (WHERE NOT ok) AS n_
                           THEN {'t': trajectory_id, 's': timestamp, 'a': location[1], 'o': location[2]} END)
          AS n_repeats,
        CAST(max(CASE WHEN timestamp IS NOT NULL
-                THEN floor((epoch_us(received_at) - timestamp * 1000000) / 1000000) END) AS BIGINT)
+                THEN epoch_us(received_at) // 1000000 - timestamp END) AS BIGINT)
          AS max_lag_seconds
 FROM f GROUP BY vehicle_id, day
 """

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators.points import to_points
-from wayfold.session import dynamic_overwrite
+from wayfold.session import dynamic_overwrite, stage
 from wayfold.sources import json_bodies as J
 
 
@@ -60,19 +60,29 @@ def ingest_uploads(spark: SparkSession, bodies: DataFrame, root: str) -> DataFra
 def _ingest(spark: SparkSession, bodies: DataFrame, root: str) -> DataFrame:
     paths = _paths(root)
     judged = J.upload_validation(bodies)
-    (
+    rejected = (
         judged.where(~F.col("accepted"))
         .select("upload_id", "dataset", "reason")
         .join(bodies.select("upload_id", "uploaded_at", "content_type", "body"), "upload_id")
-        .write.mode("overwrite")
-        .parquet(paths["quarantine"])
     )
+    if _exists(spark, paths["quarantine"]):
+        known = spark.read.parquet(paths["quarantine"]).select("upload_id")
+        rejected = stage(rejected.join(known, "upload_id", "left_anti"), "rejected-uploads")
+    rejected.write.mode("append").parquet(paths["quarantine"])
 
+    current = J.current_uploads(bodies)
     recs = J.ingested_records(bodies)
+    if _exists(spark, paths["catalog"]):
+        # A stored upload stays while the new ones for its dataset are older.
+        stored = spark.read.parquet(paths["catalog"]).select(
+            "dataset", F.struct("uploaded_at", "upload_id").alias("stored")
+        )
+        newer = F.col("stored").isNull() | (F.struct("uploaded_at", "upload_id") >= F.col("stored"))
+        current = stage(current.join(stored, "dataset", "left").where(newer).drop("stored"), "current-uploads")
+        recs = recs.join(current.select("dataset"), "dataset", "left_semi").select(*recs.columns)
     recs.write.mode("overwrite").partitionBy("dataset").parquet(paths["trajectories"])
 
     written = spark.read.schema(recs.schema).parquet(paths["trajectories"])
-    current = J.current_uploads(bodies)
     fresh = written.join(current.select("dataset", "upload_id"), ["dataset", "upload_id"], "left_semi")
     pts = to_points(fresh.select("dataset", "upload_id", "trajectory_id", "vehicle_id", "trajectory"))
     pts.write.mode("overwrite").partitionBy("dataset").parquet(paths["points"])

@@ -55,8 +55,13 @@ def usable() -> Column:
 
 
 def late() -> Column:
-    """Arrived more than an hour after its own timestamp (compared in microseconds)."""
-    return F.unix_micros("received_at") > (F.col("timestamp") + F.lit(LATE_AFTER_SECONDS)) * F.lit(1_000_000)
+    """Arrived more than an hour after its own timestamp.
+
+    Whole seconds are compared first, so a device that sends microseconds does not overflow.
+    """
+    arrived = F.unix_seconds("received_at") - F.lit(LATE_AFTER_SECONDS)
+    part = F.unix_micros("received_at") % F.lit(1_000_000) != 0
+    return (arrived > F.col("timestamp")) | ((arrived == F.col("timestamp")) & part)
 
 
 def fix_status() -> Column:
@@ -135,9 +140,9 @@ def late_fix_report(fixes: DataFrame) -> DataFrame:
     is_usable = usable()
     clean = is_usable & ~late()
     key = F.struct(F.col("trajectory_id"), F.col("timestamp"), _lat(), _lon())
-    lag = F.floor((F.unix_micros("received_at") - F.col("timestamp") * F.lit(1_000_000)) / F.lit(1_000_000))
+    lag = F.try_subtract(F.unix_seconds("received_at"), F.col("timestamp"))
     return (
-        fixes.withColumn("day", F.to_date("received_at"))
+        fixes.withColumn("day", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())))
         .groupBy("vehicle_id", "day")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
@@ -249,17 +254,13 @@ def vehicle_last_position(clean: DataFrame) -> DataFrame:
 def upsert_last_positions(batch_positions: DataFrame, table: str) -> DataFrame:
     """Merge newer positions into a stored per-vehicle table; an older fix never wins.
 
-    The merged table is written to a new version folder and the previous
-    version is left in place, so readers of the old version are unaffected.
-    Returns the merged positions.
+    The merged table is written in full beside the current one before it
+    replaces it.  Returns the merged positions.
     """
     spark = batch_positions.sparkSession
     current = os.path.join(table, "current")
-    try:
-        old = spark.read.parquet(current)
-        merged = vehicle_last_position(old.unionByName(batch_positions))
-    except Exception:
-        merged = vehicle_last_position(batch_positions)
+    old = read_parquet_or_empty(spark, current, batch_positions.schema)
+    merged = vehicle_last_position(old.unionByName(batch_positions))
     staged = os.path.join(table, "next")
     merged.write.mode("overwrite").parquet(staged)
     spark.read.parquet(staged).write.mode("overwrite").parquet(current)
