@@ -101,8 +101,7 @@ def write_point_table(points: DataFrame, path: str) -> None:
         keyed.repartitionByRange(*by)
         .sortWithinPartitions(*by, "latitude", "longitude")
         .drop("_cell_lat", "_cell_lon")
-        .write.mode("overwrite")
-        .parquet(path)
+        .write.parquet(path)
     )
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from wayfold.operators import knn, points as P, ranges as R
 from wayfold.plans import params
 from wayfold.plans.sql_common import CURRENT_POINTS_CTE, CURRENT_RECORDS_CTE
-from wayfold.session import new_work_path, read_table
+from wayfold.schemas import POINT_COLUMNS, RECORD_TABLE
+from wayfold.session import read_table
 from wayfold.sources import records as REC
+from wayfold.sources.point_store import stored_points
 
 
 def _f(x: float) -> str:
@@ -32,28 +34,13 @@ _ORDER = "point_idx, timestamp NULLS FIRST, latitude, longitude"
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trajectory_records")
+    return read_table(spark, tables_dir, "trajectory_records", RECORD_TABLE)
 
 
 def dataset_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.load_trajectories(records(spark, tables_dir), params.DATASET)
-
-
-def stage_points(spark: SparkSession, points: DataFrame, label: str) -> DataFrame:
-    """Write a point table to the shared work folder and read it back.
-
-    Jobs that read the points many times (bounds, chunks, pairs, graph
-    rounds) then scan a stored Parquet table instead of re-deriving points
-    from the nested records at every reference.
-    """
-    path = new_work_path(spark, label)
-    points.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def staged_dataset_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The standard dataset's point table, stored once for multi-pass jobs."""
-    return stage_points(spark, dataset_points(spark, tables_dir), "points")
+    """The standard dataset's points, read from the stored point table."""
+    points = stored_points(spark, tables_dir)
+    return points.where(F.col("dataset") == F.lit(params.DATASET)).select(*POINT_COLUMNS)
 
 
 def default_query_id(points: DataFrame) -> int | None:
@@ -76,8 +63,14 @@ FROM pts WHERE dataset = {_D}
 
 
 def dataset_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nested records of the standard dataset's current version."""
-    return REC.dataset_scan(records(spark, tables_dir), params.DATASET)
+    """Nested records of the standard dataset's current version.
+
+    They and their points are also open to SQL, as the views ``<dataset>_records`` and ``<dataset>_points``.
+    """
+    nested, _ = REC.register_dataset_views(
+        records(spark, tables_dir), params.DATASET, f"{params.DATASET}_records", f"{params.DATASET}_points"
+    )
+    return nested
 
 
 DATASET_SCAN_SQL = f"""
@@ -113,7 +106,7 @@ FROM trajectory_records, range(1, len(trajectory_records.trajectory) + 1) AS t(i
 
 def point_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Point table of every dataset's current version."""
-    return P.point_table(records(spark, tables_dir))
+    return stored_points(spark, tables_dir)
 
 
 POINT_TABLE_SQL = f"""
@@ -151,7 +144,7 @@ SELECT DISTINCT trajectory_id, trajectory FROM cur WHERE dataset = {_D}
 
 def box_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points of every current dataset inside the standard box."""
-    return R.box_filter(P.point_table(records(spark, tables_dir)), params.BOX)
+    return R.box_filter(stored_points(spark, tables_dir), params.BOX)
 
 
 BOX_FILTER_SQL = f"""
@@ -163,7 +156,7 @@ FROM pts WHERE {_IN_BOX}
 
 def time_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points of every current dataset inside the standard week."""
-    return R.time_filter(P.point_table(records(spark, tables_dir)), params.TIME_MIN, params.TIME_MAX)
+    return R.time_filter(stored_points(spark, tables_dir), params.TIME_MIN, params.TIME_MAX)
 
 
 TIME_FILTER_SQL = f"""
@@ -288,7 +281,7 @@ FROM dp WHERE trajectory_id IS NOT NULL
 
 def point_pair_distances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every candidate point paired with every point of the query trajectory."""
-    pts = staged_dataset_points(spark, tables_dir)
+    pts = dataset_points(spark, tables_dir)
     return knn.point_pair_distances(pts, default_query_id(pts))
 
 
@@ -301,7 +294,7 @@ FROM cp, qp
 
 def trajectory_min_distance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each candidate's least distance to the standard query trajectory."""
-    pts = staged_dataset_points(spark, tables_dir)
+    pts = dataset_points(spark, tables_dir)
     return knn.trajectory_min_distance(pts, default_query_id(pts))
 
 
@@ -312,7 +305,7 @@ SELECT trajectory_id, distance FROM mind
 
 def nearest_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The K nearest trajectories to the standard query trajectory, ranked."""
-    pts = staged_dataset_points(spark, tables_dir)
+    pts = dataset_points(spark, tables_dir)
     return knn.nearest_ids(pts, default_query_id(pts), params.K)
 
 
@@ -324,7 +317,7 @@ SELECT trajectory_id, distance, rank FROM nearest
 def fetch_trajectories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full records of the dataset for the ids chosen by the nearest-id ranking."""
     recs = REC.dataset_scan(records(spark, tables_dir), params.DATASET)
-    pts = stage_points(spark, P.to_points(recs), "points")
+    pts = dataset_points(spark, tables_dir)
     ids = knn.nearest_ids(pts, default_query_id(pts), params.K).select("trajectory_id")
     return P.fetch_trajectories(recs, ids)
 
@@ -338,7 +331,7 @@ WHERE dataset = {_D} AND trajectory_id IN (SELECT trajectory_id FROM nearest)
 def knn_trajectories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The K nearest trajectories of the standard query, returned in full."""
     recs = REC.dataset_scan(records(spark, tables_dir), params.DATASET)
-    pts = stage_points(spark, P.to_points(recs), "points")
+    pts = dataset_points(spark, tables_dir)
     return knn.knn_trajectories(recs, pts, default_query_id(pts), params.K)
 
 
@@ -374,7 +367,7 @@ FROM d QUALIFY rank <= {params.K}
 
 def knn_self_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every trajectory of the dataset, its K nearest other trajectories."""
-    return knn.knn_self_join(staged_dataset_points(spark, tables_dir), params.K)
+    return knn.knn_self_join(dataset_points(spark, tables_dir), params.K)
 
 
 KNN_SELF_JOIN_SQL = f"""

@@ -2,8 +2,8 @@
 
 The ingest jobs run their Structured Streaming query to the end of the
 available input (``availableNow``) into a fresh store under the shared work
-folder and return the stored result.  The reports compute, from the fix
-table, the final answer their streaming form converges to.
+folder and return the stored result.  Standing answers are built on the table
+that the stream stores.
 """
 
 from __future__ import annotations
@@ -28,16 +28,19 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FX.final_fixes(_fixes(spark, tables_dir))
 
 
-def fix_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the fix feed into a clean point table (with quarantine) and return the table."""
+def _streamed(spark: SparkSession, tables_dir: str, store: str, after_batch=None) -> DataFrame:
+    """Stream the fix feed into ``store`` to its end and return the clean point table."""
     path = os.path.join(tables_dir, "gps_fixes.parquet")
     stream = stream_parquet(spark, path, _fixes(spark, tables_dir).schema)
-    store = new_work_path(spark, "fixes")
-    query = FX.start_fix_ingest(stream, store, os.path.join(store, "_checkpoint"))
-    query.awaitTermination()
+    FX.start_fix_ingest(stream, store, os.path.join(store, "_checkpoint"), after_batch=after_batch).awaitTermination()
     return FX.read_fix_table(spark, store)
 
 
+def fix_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the fix feed into a clean point table (with quarantine) and return the table."""
+    return _streamed(spark, tables_dir, new_work_path(spark, "fixes"))
+
+
 FIX_STREAM_INGEST_SQL = """
 SELECT vehicle_id, trajectory_id, timestamp, location[1] AS latitude, location[2] AS longitude,
        min(received_at) AS received_at
@@ -79,7 +82,7 @@ FROM f GROUP BY vehicle_id, day
 
 def fix_stream_range_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standing range answer (standard box and week) over the clean fix feed."""
-    return FX.range_monitor(_clean(spark, tables_dir), params.BOX, params.TIME_MIN, params.TIME_MAX)
+    return FX.range_monitor(fix_stream_ingest_job(spark, tables_dir), params.BOX, params.TIME_MIN, params.TIME_MAX)
 
 
 _B = params.BOX
@@ -97,8 +100,17 @@ GROUP BY trajectory_id, vehicle_id
 
 
 def zone_window_counts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fixes and vehicles per zone and five-minute window of the clean feed."""
-    return FX.zone_window_counts(_clean(spark, tables_dir), read_table(spark, tables_dir, "zones"))
+    """Fixes and vehicles per zone and five-minute window of the clean feed.
+
+    The stream emits each window once, when no fix can join it any more; the result also counts
+    the windows still open when the feed ends.
+    """
+    zones, store = read_table(spark, tables_dir, "zones"), new_work_path(spark, "fixes")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        FX.final_zone_windows(spark, store, zones, batch_id, os.path.join(store, "windows"))
+
+    return FX.zone_window_counts(_streamed(spark, tables_dir, store, emit), zones)
 
 
 _ZONES = """z AS (SELECT zone_id, least(lat_min, lat_max) AS lat_lo, greatest(lat_min, lat_max) AS lat_hi,
@@ -114,8 +126,11 @@ GROUP BY 1, 2
 
 
 def trajectory_assembly_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean fixes assembled into nested trajectory records."""
-    return FX.trajectory_assembly(_clean(spark, tables_dir))
+    """Clean fixes assembled into nested trajectory records and stored as the dataset ``live``."""
+    path = new_work_path(spark, "assembled")
+    assembled = FX.trajectory_assembly(fix_stream_ingest_job(spark, tables_dir))
+    FX.write_assembled_dataset(assembled, path, "live")
+    return spark.read.schema(assembled.schema).parquet(path).select(*assembled.columns)
 
 
 TRAJECTORY_ASSEMBLY_STREAM_SQL = f"""
@@ -147,8 +162,11 @@ FROM n GROUP BY vehicle_id, session_no
 
 
 def vehicle_last_position_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vehicle's latest known position in the clean feed."""
-    return FX.vehicle_last_position(_clean(spark, tables_dir))
+    """Each vehicle's latest known position, kept in a stored table as the feed streams in."""
+    store = new_work_path(spark, "fixes")
+    positions = os.path.join(store, "positions")
+    _streamed(spark, tables_dir, store, lambda batch, _: FX.upsert_last_positions(FX.clean_rows(batch), positions))
+    return FX.read_last_positions(spark, positions)
 
 
 VEHICLE_LAST_POSITION_SQL = f"""
@@ -162,7 +180,7 @@ QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY timestamp DESC, lati
 
 def zone_entry_alerts_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An alert for each time a vehicle's clean fixes show it entering a zone."""
-    return FX.zone_entry_alerts(_clean(spark, tables_dir), read_table(spark, tables_dir, "zones"))
+    return FX.zone_entry_alerts(fix_stream_ingest_job(spark, tables_dir), read_table(spark, tables_dir, "zones"))
 
 
 ZONE_ENTRY_ALERTS_STREAM_SQL = f"""

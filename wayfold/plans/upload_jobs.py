@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.session import new_work_path, read_table
+from wayfold.session import new_work_path, read_table, stage
 from wayfold.sources import datasets as DS
 from wayfold.sources import json_bodies as J
 
@@ -15,8 +15,14 @@ def bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every upload request judged, with the reason a rejected one cannot become a dataset."""
-    return J.upload_validation(bodies(spark, tables_dir))
+    """Every upload request judged, with the reason a rejected one cannot become a dataset.
+
+    Rejected uploads are quarantined with what was sent.
+    """
+    uploads = bodies(spark, tables_dir)
+    judged = stage(J.upload_validation(uploads), "judged-uploads")
+    DS.rejected_uploads(judged, uploads).write.parquet(new_work_path(spark, "upload-quarantine"))
+    return judged
 
 
 def json_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:

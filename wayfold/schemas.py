@@ -20,6 +20,16 @@ TRAJECTORY = T.StructType(
     ]
 )
 
+# The stored record table: every upload batch of every named dataset.
+RECORD_TABLE = T.StructType(
+    [
+        T.StructField("dataset", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("uploaded_at", T.TimestampType()),
+        *TRAJECTORY.fields,
+    ]
+)
+
 SAMPLES_DDL = "array<struct<location:array<double>,timestamp:bigint>>"
 
 # The typed point table every range and distance query reads.

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings the library relies on.  Spark's defaults already enable adaptive
 # execution; these are applied by ``configure`` for callers who build their
@@ -26,9 +27,10 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``tables_dir``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` from ``tables_dir``, with a declared schema if one is given."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -70,6 +72,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob ``pattern`` whose write was completed, in the order of their names."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    fs = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().getParent().toString() for found in fs.globStatus(marks) or [])
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet folder with a declared schema; an absent folder reads as no rows."""
     if path_exists(spark, path):

@@ -48,6 +48,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def rejected_uploads(judged: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Uploads that were judged unusable, with the reason and what was sent."""
+    return (
+        judged.where(~F.col("accepted"))
+        .select("upload_id", "dataset", "reason")
+        .join(bodies.select("upload_id", "uploaded_at", "content_type", "body"), "upload_id")
+    )
+
+
 def ingest_uploads(spark: SparkSession, bodies: DataFrame, root: str) -> DataFrame:
     """Validate upload bodies and store each valid name's current upload as a dataset.
 
@@ -60,11 +69,7 @@ def ingest_uploads(spark: SparkSession, bodies: DataFrame, root: str) -> DataFra
 def _ingest(spark: SparkSession, bodies: DataFrame, root: str) -> DataFrame:
     paths = _paths(root)
     judged = J.upload_validation(bodies)
-    rejected = (
-        judged.where(~F.col("accepted"))
-        .select("upload_id", "dataset", "reason")
-        .join(bodies.select("upload_id", "uploaded_at", "content_type", "body"), "upload_id")
-    )
+    rejected = rejected_uploads(judged, bodies)
     if _exists(spark, paths["quarantine"]):
         known = spark.read.parquet(paths["quarantine"]).select("upload_id")
         rejected = stage(rejected.join(known, "upload_id", "left_anti"), "rejected-uploads")

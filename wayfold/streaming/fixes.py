@@ -23,6 +23,7 @@ orders a whole vehicle's history.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from wayfold.geometry import Box
 from wayfold.operators.boxjoin import box_point_join
 from wayfold.operators.sequences import SLICE_SECONDS, number_runs, with_previous
-from wayfold.operators.zones import zone_boxes
-from wayfold.session import dynamic_overwrite, read_parquet_or_empty
+from wayfold.operators.zones import enters_box, zone_boxes
+from wayfold.session import dynamic_overwrite, finished_folders, read_parquet_or_empty
 
 LATE_AFTER_SECONDS = 3600
 FIX_KEY = ["vehicle_id", "trajectory_id", "timestamp", "latitude", "longitude"]
@@ -254,36 +255,29 @@ def vehicle_last_position(clean: DataFrame) -> DataFrame:
 def upsert_last_positions(batch_positions: DataFrame, table: str) -> DataFrame:
     """Merge newer positions into a stored per-vehicle table; an older fix never wins.
 
-    The merged table is written in full beside the current one before it
-    replaces it.  Returns the merged positions.
+    Each merge writes a new version of the table and readers take the last complete one, so a stop
+    at any moment leaves the positions readable.  Returns the merged positions.
     """
     spark = batch_positions.sparkSession
-    current = os.path.join(table, "current")
-    old = read_parquet_or_empty(spark, current, batch_positions.schema)
-    merged = vehicle_last_position(old.unionByName(batch_positions))
-    staged = os.path.join(table, "next")
-    merged.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(current)
-    return spark.read.parquet(current)
+    versions = finished_folders(spark, os.path.join(table, "version-*"))
+    rows = batch_positions
+    if versions:
+        rows = spark.read.schema(batch_positions.schema).parquet(versions[-1]).unionByName(rows)
+    path = os.path.join(table, f"version-{len(versions):08d}-{uuid.uuid4().hex}")
+    vehicle_last_position(dedup_fixes(rows)).write.parquet(path)
+    return read_last_positions(spark, table)
+
+
+def read_last_positions(spark: SparkSession, table: str) -> DataFrame:
+    """The last complete version of a stored per-vehicle table."""
+    versions = finished_folders(spark, os.path.join(table, "version-*"))
+    return read_parquet_or_empty(spark, versions[-1] if versions else table, FIX_TABLE_SCHEMA.rpartition(",")[0])
 
 
 def zone_entry_alerts(clean: DataFrame, zones: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One alert per zone entry: a fix inside a zone whose predecessor was outside it (or absent)."""
     rows = with_previous(vehicle_positions(clean), ["vehicle_id"], slice_seconds)
-    boxes = zone_boxes(zones).select("zone_id", "lat_lo", "lat_hi", "lon_lo", "lon_hi")
-    inside = box_point_join(rows, boxes).select(
-        "zone_id", "vehicle_id", "timestamp", "latitude", "longitude", "prev_ts", "prev_lat", "prev_lon"
-    )
-    prev_pts = rows.where(F.col("prev_ts").isNotNull()).select(
-        "vehicle_id", "timestamp", "latitude", "longitude",
-        F.col("prev_lat").alias("_plat"), F.col("prev_lon").alias("_plon"),
-    )
-    prev_inside = box_point_join(
-        prev_pts.withColumnRenamed("latitude", "_lat").withColumnRenamed("longitude", "_lon")
-        .withColumnRenamed("_plat", "latitude").withColumnRenamed("_plon", "longitude"),
-        boxes,
-    ).select("zone_id", "vehicle_id", "timestamp", F.col("_lat").alias("latitude"), F.col("_lon").alias("longitude"))
-    entries = inside.join(prev_inside, ["zone_id", "vehicle_id", "timestamp", "latitude", "longitude"], "left_anti")
+    entries = box_point_join(rows, zone_boxes(zones).drop("zone_name")).where(enters_box())
     return entries.select(
         "zone_id", "vehicle_id", F.col("timestamp").alias("entry_ts"), "latitude", "longitude"
     )
