@@ -31,7 +31,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.id_memory import IdMemory, small_batches
+from wayfold.llm.id_memory import IdMemory, flat_lists, small_batches
 from wayfold.llm.wordhash import span_hashes, text_slices, utf8_buffers
 from wayfold.session import scoped_conf, stage
 
@@ -254,7 +254,7 @@ def _look_up(table_shared, lexicon_shared):
             _memories[lexicon_shared.value["key"]] = IdMemory()
         found = _memories[lexicon_shared.value["key"]]
         if not len(found.known):
-            found.add(lexicon_shared.value["hashes"], lexicon_shared.value["ids"])
+            found.add(lexicon_shared.value["hashes"], *flat_lists(lexicon_shared.value["ids"]))
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +262,7 @@ def _look_up(table_shared, lexicon_shared):
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 units = _split_units(rows["text"], table)
-                merge = lambda at: [table.merge(units.text(k)) for k in at.tolist()]
+                merge = lambda at: flat_lists([table.merge(units.text(k)) for k in at.tolist()])
                 ids, sizes = memory().ids_of(units.hashes, merge)
                 bounds = np.r_[0, np.cumsum(sizes)][units.first]
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))

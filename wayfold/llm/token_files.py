@@ -20,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfold.llm.id_memory import IdMemory, small_batches
-from wayfold.llm.wordhash import WHITE_SPACE, span_hashes, text_slices, utf8_buffers, word_rule
+from wayfold.llm.id_memory import IdMemory, flat_lists, small_batches
+from wayfold.llm.wordhash import WHITE_SPACE, gather_runs, span_hashes, text_slices, utf8_buffers, word_rule
 
 #: Documents per folder of files; each folder is sorted by one task.
 DOCUMENTS_PER_SHARD = 10_000
 
+#: Unknown words given to the tokenizer at a time.
+WORDS_PER_CALL = 1000
+
 #: Settings of the Parquet writer: version 2 has the delta encodings, and always writes page indexes.
 PARQUET_OPTIONS = {
     "parquet.writer.version": "PARQUET_2_0",
@@ -39,6 +42,8 @@ PARQUET_OPTIONS = {
 
 _FILE_SCHEMA = "doc_id long, n_tokens long, ids array<int>, shard int"
 
+_SPACE = np.uint8(0x20)
+
 _FOLDED = word_rule(WHITE_SPACE, fold_ascii=True).values
 
 
@@ -75,23 +80,48 @@ class WordEncoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.memory = IdMemory()
 
-    def _encode_joined(self, words: list[str], separator: str) -> np.ndarray:
-        found = self.tokenizer.encode_batch_fast([separator.join(words)], add_special_tokens=False)
+    def _encode_joined(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, np.int64)
 
-    def _encode_words(self, words: list[str]) -> list:
+    def _encode_words(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and how many each has."""
+        letters = np.r_[0, np.cumsum(_KIND[data] == 1)]
+        plain = letters[end] - letters[begin] == end - begin
+        ids, sizes = self._encode_plain(data, begin[plain], end[plain])
+        others = np.flatnonzero(~plain)
+        other_ids, other_sizes = flat_lists(
+            self._encode_others([data[begin[k] : end[k]].tobytes().decode("utf-8") for k in others.tolist()])
+        )
+        in_order = np.argsort(np.r_[np.flatnonzero(plain), others])
+        sizes = np.r_[sizes, other_sizes]
+        first = np.cumsum(sizes) - sizes
+        return gather_runs(np.r_[ids, other_ids], first[in_order], sizes[in_order]), sizes[in_order]
+
+    def _encode_plain(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of ASCII letters: they share calls, and their last tokens part them."""
+        sizes = end - begin + 1
+        stops = np.cumsum(sizes)
+        joined = gather_runs(np.append(data, _SPACE), begin, sizes)
+        joined[stops - 1] = _SPACE
+        cuts = [0, *stops[WORDS_PER_CALL - 1 :: WORDS_PER_CALL].tolist(), len(joined)]
+        parts = [self._encode_joined(joined[a:b].tobytes().decode("ascii")) for a, b in zip(cuts, cuts[1:])]
+        ids = np.concatenate(parts)
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
+    def _encode_others(self, words: list[str]) -> list:
         """Ids of each word.  Many words share a call, parted by their last tokens or a special token."""
         out: list = [()] * len(words)
         letters = [k for k, w in enumerate(words) if w.isalpha() and w.lower().isalpha()]
         signs = [k for k, w in enumerate(words) if not (w.isalpha() and w.lower().isalpha()) and "<" not in w]
-        for k in range(0, len(letters), 1000):
-            group = letters[k : k + 1000]
-            ids = self._encode_joined([words[i] for i in group], " ")
+        for k in range(0, len(letters), WORDS_PER_CALL):
+            group = letters[k : k + WORDS_PER_CALL]
+            ids = self._encode_joined(" ".join(words[i] for i in group))
             for i, part in zip(group, np.split(ids, np.flatnonzero(self.ends_word[ids]) + 1)):
                 out[i] = part.tolist()
-        for k in range(0, len(signs), 1000):
-            group = signs[k : k + 1000]
-            ids = self._encode_joined([words[i] for i in group], self.separator_text)
+        for k in range(0, len(signs), WORDS_PER_CALL):
+            group = signs[k : k + WORDS_PER_CALL]
+            ids = self._encode_joined(self.separator_text.join(words[i] for i in group))
             for i, part in zip(group, np.split(ids, np.flatnonzero(ids == self.separator))):
                 out[i] = part[part != self.separator].tolist()
         for i in (k for k, w in enumerate(words) if "<" in w):
@@ -109,7 +139,7 @@ class WordEncoder:
         ends = np.flatnonzero((kind != 0) & np.r_[(new_word | (kind == 0))[1:], True][: len(kind)] ) + 1
         ids, sizes = self.memory.ids_of(
             span_hashes(data, begin, ends, _FOLDED),
-            lambda at: self._encode_words([data[begin[k] : ends[k]].tobytes().decode("utf-8") for k in at.tolist()]),
+            lambda at: self._encode_words(data, begin[at], ends[at]),
         )
         return ids, np.r_[0, np.cumsum(sizes)][np.searchsorted(begin, bounds)]
 
