@@ -49,7 +49,7 @@ def test_the_range_job_pushes_its_box_into_the_scan(spark, data_dir):
 def test_hotspots_ignore_points_of_failed_receivers(spark):
     # Made-up points: two dense places, and the stray readings that receivers give when they fail.
     dense = [(47.4 + i % 20 / 1000, 8.5 + i % 2 * 0.2) for i in range(400)]
-    strays = [(0.0, 0.0)] * 50 + [(92.9, 8.5), (8.5, 47.4), (-91.0, 200.0)]
+    strays = [(0.0, 0.0)] * 50 + [(8.5, 47.4)] * 20 + [(92.9, 8.5), (-91.0, 200.0)]
     points = spark.createDataFrame(dense + strays, "latitude double, longitude double")
     centres = hotspot_kmeans(without_strays(points), 2).collect()
     assert sum(c.n_points for c in centres) == len(dense)
