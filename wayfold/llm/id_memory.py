@@ -5,20 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import SparkSession
 
 from wayfold.llm.wordhash import gather_runs
-from wayfold.session import scoped_conf
 
 #: Words remembered before starting afresh; about 40 bytes each.
 REMEMBERED = 500_000
 
 
-def small_batches(spark: SparkSession) -> scoped_conf:
-    """Send texts to Python a thousand at a time while a block runs, to leave workers room for their memory."""
-    return scoped_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-
-
 def flat_lists(lists: list) -> tuple[np.ndarray, np.ndarray]:
     """The ids of several lists, one after the other, and how many each list has."""
     sizes = np.fromiter(map(len, lists), np.int64, len(lists))

@@ -31,8 +31,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.id_memory import IdMemory, flat_lists, small_batches
-from wayfold.llm.wordhash import span_hashes, text_slices, utf8_buffers
+from wayfold.llm.id_memory import IdMemory, flat_lists
+from wayfold.llm.wordhash import small_batches, span_hashes, text_slices, utf8_buffers
 from wayfold.session import scoped_conf, stage
 
 #: Units up to this length have their boundaries in one 64-bit mask; longer ones are merged in Python.

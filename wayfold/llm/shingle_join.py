@@ -30,7 +30,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.llm import bitmaps
-from wayfold.llm.wordhash import WHITE_SPACE, Words, mix, run_hashes, split_words, text_slices, word_rule
+from wayfold.llm.wordhash import (
+    WHITE_SPACE,
+    Words,
+    mix,
+    run_hashes,
+    small_batches,
+    split_words,
+    text_slices,
+    word_rule,
+)
 from wayfold.operators.graph import component_labels
 from wayfold.session import stage
 
@@ -339,26 +348,27 @@ def similar_groups(
     Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    part_bits = max(6, min(30, math.ceil(math.log2(texts.count() / DOCUMENTS_PER_PART + 1))))
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(_shingle_counts(texts, shingle, part_bits))
-    described = stage(
-        texts.mapInArrow(
-            _describe_sets(shingle, percent, part_bits, shared),
-            "doc_id long, n int, set_hash binary, listed array<long>, places array<int>, "
-            "subsets array<binary>, kept array<int>, sketch array<long>",
-        ),
-        "shingle-sets",
-    )
-    content = [c for c in described.columns if c not in ("doc_id", "set_hash")]
-    sets = stage(
-        described.where("n > 0 and doc_id is not null")
-        .groupBy("set_hash")
-        .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in content)),
-        "distinct-sets",
-    )
-    links = _list_links(texts, sets, _subset_links(sets, percent), shingle, percent)
-    groups = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    with small_batches(texts.sparkSession):
+        part_bits = max(6, min(30, math.ceil(math.log2(texts.count() / DOCUMENTS_PER_PART + 1))))
+        context = texts.sparkSession.sparkContext
+        shared = context.broadcast(_shingle_counts(texts, shingle, part_bits))
+        described = stage(
+            texts.mapInArrow(
+                _describe_sets(shingle, percent, part_bits, shared),
+                "doc_id long, n int, set_hash binary, listed array<long>, places array<int>, "
+                "subsets array<binary>, kept array<int>, sketch array<long>",
+            ),
+            "shingle-sets",
+        )
+        content = [c for c in described.columns if c not in ("doc_id", "set_hash")]
+        sets = stage(
+            described.where("n > 0 and doc_id is not null")
+            .groupBy("set_hash")
+            .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in content)),
+            "distinct-sets",
+        )
+        links = _list_links(texts, sets, _subset_links(sets, percent), shingle, percent)
+        groups = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     group_of_set = (
         sets.select("set_hash", F.col("doc_id").alias("node"))
         .join(groups, "node", "left")

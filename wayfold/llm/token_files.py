@@ -20,8 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wayfold.llm.id_memory import IdMemory, flat_lists, small_batches
-from wayfold.llm.wordhash import WHITE_SPACE, gather_runs, span_hashes, text_slices, utf8_buffers, word_rule
+from wayfold.llm.id_memory import IdMemory, flat_lists
+from wayfold.llm.wordhash import (
+    WHITE_SPACE,
+    gather_runs,
+    small_batches,
+    span_hashes,
+    text_slices,
+    utf8_buffers,
+    word_rule,
+)
 
 #: Documents per folder of files; each folder is sorted by one task.
 DOCUMENTS_PER_SHARD = 10_000

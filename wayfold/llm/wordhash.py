@@ -13,6 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import SparkSession
+
+from wayfold.session import scoped_conf
 
 #: Bytes of text worked on at a time; bounds a task's memory whatever the batch size.
 SLICE_BYTES = 1 << 19
@@ -89,6 +92,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def small_batches(spark: SparkSession) -> scoped_conf:
+    """Send texts to Python a thousand at a time while a block runs, which bounds what a task holds of them."""
+    return scoped_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def text_slices(table: pa.RecordBatch | pa.Table, column: str) -> Iterator[pa.RecordBatch | pa.Table]:
     """Cut a batch into runs of rows holding about ``SLICE_BYTES`` of text each; a text is never cut."""
     sizes = pc.fill_null(pc.binary_length(table[column]), 0).to_numpy(zero_copy_only=False)
