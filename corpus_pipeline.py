@@ -15,6 +15,7 @@ from wayfold.llm.language_id import UNDETERMINED, fit_languages, identify_langua
 from wayfold.llm.line_runs import drop_repeated_lines
 from wayfold.llm.pieces import encode_pieces, load_pieces
 from wayfold.llm.shingle_join import similar_groups
+from wayfold.llm.wordhash import small_batches
 from wayfold.session import read_table, stage
 
 
@@ -64,6 +65,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, function in STAGES:
+            docs = stage(function(spark, docs, sf_dir), name.replace(" ", "-"))
     return docs
