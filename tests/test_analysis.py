@@ -176,10 +176,8 @@ def _brute_nearest(rows, q, k):
     return [(t, dd, i + 1) for i, (t, dd) in enumerate(ranked)]
 
 
-@pytest.mark.parametrize("pair_limit", [0, 10**12])
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_pruned_nearest_equals_brute_force(spark, seed, pair_limit, monkeypatch):
-    monkeypatch.setattr(knn, "BRUTE_FORCE_PAIR_LIMIT", pair_limit)
+def test_nearest_equals_brute_force(spark, seed):
     rnd = random.Random(seed)
     rows = []
     for tid in range(1, 60):
@@ -198,10 +196,7 @@ def test_pruned_nearest_equals_brute_force(spark, seed, pair_limit, monkeypatch)
             assert got == _brute_nearest(rows, q, k)
 
 
-@pytest.mark.parametrize("grid_pairs", [0, 10**12])
-def test_batch_ranking_equals_brute_force_on_both_first_levels(spark, grid_pairs, monkeypatch):
-    monkeypatch.setattr(knn, "GRID_SEARCH_PAIRS", grid_pairs)
-    monkeypatch.setattr(knn, "BOX_CELL", 0.02)
+def test_batch_ranking_equals_brute_force_with_stray_samples_and_a_crowded_place(spark):
     rnd = random.Random(11)
     rows = []
     for tid in range(1, 80):
@@ -212,13 +207,14 @@ def test_batch_ranking_equals_brute_force_on_both_first_levels(spark, grid_pairs
             x += rnd.uniform(-0.01, 0.01)
             y += rnd.uniform(-0.01, 0.01)
             rows.append((tid, round(x, 4), round(y, 4)))
-    rows.append((79, 0.9, 0.9))  # a long trajectory whose box spans many cells
+    rows += [(79, 0.9, 0.9), (5, 1e300, -0.5), (6, 1e300, -0.5), (1, -95.0, 400.0)]  # stray samples
+    rows += [(tid, 0.2, 0.2 + tid * 1e-6) for tid in range(20, 60)]  # a crowded place
     df = spark.createDataFrame(
         [(t, 1, i, 0, a, b) for i, (t, a, b) in enumerate(rows)],
         "trajectory_id long, vehicle_id long, point_idx int, timestamp long, latitude double, longitude double",
     ).withColumn("dataset", F.lit("d"))
     reqs = spark.createDataFrame(
-        [(i, "d", q, k) for i, (q, k) in enumerate([(1, 5), (17, 3), (34, 100), (79, 4), (5, 0), (999, 2)])],
+        [(i, "d", q, k) for i, (q, k) in enumerate([(1, 5), (17, 3), (34, 100), (79, 4), (5, 0), (999, 2), (5, 3), (30, 6)])],
         "request_id long, dataset string, query_id long, k int",
     )
     got = {}

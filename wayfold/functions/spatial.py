@@ -45,20 +45,6 @@ def in_box_columns(lat: Column, lon: Column, lat_lo: Column, lat_hi: Column,
     return (lat >= lat_lo) & (lat <= lat_hi) & (lon >= lon_lo) & (lon <= lon_hi)
 
 
-def box_gap(a_lat_lo, a_lat_hi, a_lon_lo, a_lon_hi, b_lat_lo, b_lat_hi, b_lon_lo, b_lon_hi) -> Column:
-    """Least distance between two rectangles: a lower bound of any point pair."""
-    dlat = F.greatest(F.lit(0.0), a_lat_lo - b_lat_hi, b_lat_lo - a_lat_hi)
-    dlon = F.greatest(F.lit(0.0), a_lon_lo - b_lon_hi, b_lon_lo - a_lon_hi)
-    return F.sqrt(dlat * dlat + dlon * dlon)
-
-
-def box_span(a_lat_lo, a_lat_hi, a_lon_lo, a_lon_hi, b_lat_lo, b_lat_hi, b_lon_lo, b_lon_hi) -> Column:
-    """Greatest distance between two rectangles: an upper bound of any point pair."""
-    dlat = F.greatest(a_lat_hi - b_lat_lo, b_lat_hi - a_lat_lo)
-    dlon = F.greatest(a_lon_hi - b_lon_lo, b_lon_hi - a_lon_lo)
-    return F.sqrt(dlat * dlat + dlon * dlon)
-
-
 def grid_cell(value: Column, cell_size: float) -> Column:
     """Index of the grid cell holding ``value``: ``floor(value / cell_size)``."""
     return F.floor(value / F.lit(float(cell_size))).cast("bigint")
