@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -55,6 +56,16 @@ def test_files_hold_the_ids_of_the_tokenizer(spark, scratch, tokenizer_path, dat
     assert "DELTA_BINARY_PACKED" in columns["doc_id"].encodings and "RLE_DICTIONARY" in columns["ids"].encodings
 
 
+def test_signs_after_other_signs_keep_their_joint_pieces(tokenizer_path):
+    # Made-up texts: quotes, ellipses, emoji and combining marks before ASCII signs, and letters read as two.
+    texts = ["“so”, he said…. “No…” …\"", "😀: 😀) ©. €5 …1 ½, ٣.", "की, कि. हिन्दी! \u0958, \u0958 e\u0301, İ. é, 漢, 漢字.", "”", "”,", ","]
+    texts += [f"a{x}{y}b {x}{y}" for x in "…”’»—™°।్́😀漢é½" for y in ".,:;!?)\"'-*/1"]
+    library = Tokenizer.from_file(tokenizer_path)
+    ids, bounds = token_files.WordEncoder(tokenizer_path).encode(pa.array(texts))
+    found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_empty_table_and_missing_id(spark, scratch, tokenizer_path):
     docs = spark.createDataFrame([(None, "a b")], "doc_id long, text string")
     path = os.path.join(scratch, "none")

@@ -11,6 +11,7 @@ cut only where the tokenizer never joins what stands on both sides.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -69,6 +70,26 @@ def _kinds() -> np.ndarray:
 _KIND = _kinds()
 
 
+def _end_in_letter() -> np.ndarray:
+    """For every code point, whether a letter or digit is last in what the tokenizer reads it as.
+
+    Some letters are read as a letter and a combining mark, and marks join the signs after them.
+    """
+    last = np.zeros(0x110000, bool)
+    known = [i for i in range(128, len(last)) if chr(i).isalnum()]
+    last[known] = [unicodedata.normalize("NFC", chr(i)).lower()[-1].isalnum() for i in known]
+    return last
+
+
+def _code_points_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The non-ASCII code points that end just before the given positions of UTF-8 ``data``."""
+    a, b, c, d = (data[at - k].astype(np.int32) for k in (4, 3, 2, 1))
+    d = d & 0x3F
+    three = (b & 0x0F) << 12 | (c & 0x3F) << 6 | d
+    four = (a & 0x07) << 18 | (b & 0x3F) << 12 | (c & 0x3F) << 6 | d
+    return np.where(c >= 0xC0, (c & 0x1F) << 6 | d, np.where(b >= 0xE0, three, four))
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file through a memory of words.
 
@@ -86,6 +107,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.end_in_letter = _end_in_letter()
         self.memory = IdMemory()
 
     def _encode_joined(self, text: str) -> np.ndarray:
@@ -120,8 +142,9 @@ class WordEncoder:
     def _encode_others(self, words: list[str]) -> list:
         """Ids of each word.  Many words share a call, parted by their last tokens or a special token."""
         out: list = [()] * len(words)
-        letters = [k for k, w in enumerate(words) if w.isalpha() and w.lower().isalpha()]
-        signs = [k for k, w in enumerate(words) if not (w.isalpha() and w.lower().isalpha()) and "<" not in w]
+        whole = [w.isalpha() and unicodedata.normalize("NFC", w).lower().isalpha() for w in words]
+        letters = [k for k, w in enumerate(words) if whole[k]]
+        signs = [k for k, w in enumerate(words) if not whole[k] and "<" not in w]
         for k in range(0, len(letters), WORDS_PER_CALL):
             group = letters[k : k + WORDS_PER_CALL]
             ids = self._encode_joined(" ".join(words[i] for i in group))
@@ -142,7 +165,10 @@ class WordEncoder:
         kind = _KIND[data]
         before = np.r_[np.uint8(0), kind[:-1]][: len(kind)]
         before[bounds[:-1][bounds[:-1] < len(data)]] = 0
-        new_word = (before == 0) | ((kind == 3) & ((before == 1) | (before == 2))) | ((kind == 1) & (before == 3))
+        new_word = (before == 0) | ((kind == 3) & (before == 1)) | ((kind == 1) & (before == 3))
+        # Signs stay with a non-ASCII sign before them, as the tokenizer has joint pieces for both.
+        after = np.flatnonzero((kind == 3) & (before == 2))
+        new_word[after] = self.end_in_letter[_code_points_before(data, after)]
         begin = np.flatnonzero((kind != 0) & new_word)
         ends = np.flatnonzero((kind != 0) & np.r_[(new_word | (kind == 0))[1:], True][: len(kind)] ) + 1
         ids, sizes = self.memory.ids_of(
