@@ -48,3 +48,25 @@ def test_odd_texts(spark):
     nothing = fit_languages(docs.where("false"))
     assert {r.lang_pred for r in identify_language(docs, nothing).collect()} == {"und"}
     assert identify_language(docs.where("false"), fit_languages(docs)).count() == 0
+
+
+def test_copies_and_common_headers_leave_room_for_other_texts(spark):
+    # Made-up texts: many copies of one that sorts first, and one source whose texts share a long header.
+    header = "0 aaa bbb " * 60
+    rows = [("0 aaa", "en", "a")] * 50 + [(header + "der Hund und die Katze " * 60 + str(i), "de", "b") for i in range(9)]
+    rows += [("the cat and the dog " * 20, "en", "c"), ("where is the other house " * 20, "en", "a")]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    model = fit_languages(docs, texts_per_language=6, order=F.lit(0))
+    asked = spark.createDataFrame([("the other dog",), ("die Katze und der Hund",), ("where is the cat",)], "text string")
+    assert [r.lang_pred for r in identify_language(asked, model).collect()] == ["en", "de", "en"]
+
+
+def test_languages_of_many_letters_are_told_apart(spark):
+    # Made-up words of one or two letters, from a large set of letters for each language.
+    rng = random.Random(4)
+    first = {"han": 0x4E00, "hangul": 0xAC00, "more han": 0x6E00}
+    text = lambda name, n: " ".join(chr(first[name] + rng.randrange(600)) * rng.randrange(1, 3) for _ in range(n))
+    docs = spark.createDataFrame([(text(name, 200), name) for name in first for _ in range(30)], "text string, lang string")
+    held_out = [(text(name, 30), name) for name in first for _ in range(30)]
+    found = identify_language(spark.createDataFrame(held_out, "text string, lang string"), fit_languages(docs)).collect()
+    assert all(r.lang_pred == r.lang for r in found)

@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 #: Texts are parsed in pieces of this many symbols, side by side.
 PIECE = 256
 
-#: Distinct letters told apart; rarer ones share a symbol.
+#: Letters with a symbol of their own; rarer ones are written as two symbols.
 LETTERS = 120
 
 _CODE_POINTS = 0x110000
@@ -92,6 +92,7 @@ class LanguageModel:
     tables: list[np.ndarray]
     phrase_bits: np.ndarray
     symbols: np.ndarray
+    seconds: np.ndarray
     padding: int
 
 
@@ -102,48 +103,81 @@ def fit_languages(
     text_column: str = "text",
     language_column: str = "lang",
     order: Column | None = None,
+    source_column: str = "source",
 ) -> LanguageModel:
     """Learn every language in ``labelled`` from a bounded sample of its texts.
 
-    At most ``texts_per_language`` texts are read per language, the first by ``order`` (a hash of
-    the text unless given), and ``characters_per_text`` characters from the start of each.  Rows
-    without text or language teach nothing.
+    At most ``texts_per_language`` different texts are read per language, and a passage of
+    ``characters_per_text`` characters from any place in each.  Sources take turns, if there is
+    a column of them, and each gives its first texts by ``order`` (a hash of the text unless
+    given).  Rows without text or language teach nothing.
     """
-    first = Window.partitionBy("language").orderBy("rank", "text")
-    text = F.substring(text_column, 1, characters_per_text)
-    sample = (
-        labelled.select(
+    text = F.col(text_column)
+    key = F.xxhash64(F.lit(1), text)
+    places = F.greatest(F.char_length(text) - characters_per_text + 1, F.lit(1))
+    source = F.col(source_column).cast("string") if source_column in labelled.columns else F.lit(None).cast("string")
+    different = (
+        labelled.where(text.isNotNull() & (F.char_length(text) > 0))
+        .select(
             F.col(language_column).cast("string").alias("language"),
-            text.alias("text"),
-            (F.xxhash64(text_column) if order is None else order).alias("rank"),
+            source.alias("source"),
+            F.xxhash64(text).alias("hash"),
+            key.alias("key"),
+            (F.xxhash64(text) if order is None else order).alias("rank"),
+            F.substring(text, F.pmod(key, places).cast("int") + 1, F.lit(characters_per_text)).alias("text"),
         )
-        .where("language is not null and text is not null and length(text) > 0")
-        .withColumn("at", F.row_number().over(first))
+        .where("language is not null")
+        .groupBy("language", "hash", "key")
+        .agg(F.min("source").alias("source"), F.min("rank").alias("rank"), F.first("text").alias("text"))
+    )
+    of_source = Window.partitionBy("language", "source").orderBy("rank", "hash", "key")
+    of_language = Window.partitionBy("language").orderBy("turn", "rank", "hash", "key")
+    sample = (
+        different.withColumn("turn", F.row_number().over(of_source))
+        .where(F.col("turn") <= texts_per_language)
+        .withColumn("at", F.row_number().over(of_language))
         .where(F.col("at") <= texts_per_language)
         .collect()
     )
     lower, letter = _lowered()
-    coded: dict[str, list[np.ndarray]] = {}
+    texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r.language, r["at"])):
-        coded.setdefault(row.language, []).append(lower[np.frombuffer((row.text + " ").encode("utf-32-le"), np.uint32)])
-    seen = np.concatenate([x for texts in coded.values() for x in texts]) if coded else np.empty(0, np.uint32)
-    letters, counts = np.unique(seen[letter[seen]], return_counts=True)
-    letters = letters[np.argsort(-counts, kind="stable")][:LETTERS]
-    # Symbol 0 is anything between words, 1 a letter not told apart, the last one padding.
-    symbols = letter.astype(np.uint8)
-    symbols[letters] = np.arange(2, len(letters) + 2)
-    symbols = symbols[lower]
-    padding = len(letters) + 2
-    joined = {name: _squeezed(symbols[np.concatenate(texts)]) for name, texts in coded.items()}
+        texts.setdefault(row.language, []).append(row.text + " ")
+    coded = {name: lower[np.frombuffer("".join(x).encode("utf-32-le"), np.uint32)] for name, x in texts.items()}
+    # A letter ranks by its share in the language that uses it most.
+    share = np.zeros(_CODE_POINTS)
+    for characters in coded.values():
+        np.maximum(share, np.bincount(characters, minlength=_CODE_POINTS) / len(characters), out=share)
+    letters = np.flatnonzero(letter & (share > 0))
+    letters = letters[np.argsort(-share[letters], kind="stable")]
+    common, rare = letters[:LETTERS], letters[LETTERS:]
+    # Symbol 0 is anything between words, 1 a letter that no sample has, the last one padding.
+    symbols, seconds = letter.astype(np.uint16), np.zeros(_CODE_POINTS, np.uint16)
+    symbols[common] = np.arange(2, len(common) + 2)
+    side = int(np.ceil(np.sqrt(len(rare))))
+    number = np.arange(len(rare))
+    symbols[rare] = len(common) + 2 + number // max(side, 1)
+    seconds[rare] = len(common) + 2 + side + number % max(side, 1)
+    symbols, seconds = symbols[lower], seconds[lower]
+    padding = len(common) + 2 + 2 * side
+    joined = {name: _squeezed(_symbols_of(x, symbols, seconds)[0]) for name, x in coded.items()}
     return LanguageModel(
         list(joined),
         [_automaton(x.tolist(), padding + 1) for x in joined.values()],
         np.array([np.log2(len(x) + 1) for x in joined.values()]),
         symbols,
+        seconds,
         padding,
     )
 
 
+def _symbols_of(characters: np.ndarray, symbols: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of a run of code points, and which of these are written as two."""
+    second = seconds[characters]
+    pairs = np.flatnonzero(second)
+    return np.insert(symbols[characters], pairs + 1, second[pairs]), pairs
+
+
 def _squeezed(symbols: np.ndarray) -> np.ndarray:
     """Without repeats of the symbol between words."""
     return symbols[np.r_[True, (symbols[1:] != 0) | (symbols[:-1] != 0)][: len(symbols)]]
@@ -163,7 +197,9 @@ def _phrases(pieces: np.ndarray, table: np.ndarray) -> np.ndarray:
 def _predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
     data, bounds = utf8_buffers(texts)
     characters = np.r_[0, np.cumsum((data & 0xC0) != 0x80)][bounds]
-    symbols = model.symbols[np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)]
+    code_points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    symbols, pairs = _symbols_of(code_points, model.symbols, model.seconds)
+    characters = characters + np.searchsorted(pairs, characters)
     letters = np.diff(np.r_[0, np.cumsum(symbols != 0)][characters])
     keep = np.r_[True, (symbols[1:] != 0) | (symbols[:-1] != 0)][: len(symbols)]
     first = np.r_[0, np.cumsum(keep)][characters]
