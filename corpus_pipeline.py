@@ -27,25 +27,42 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines common to several documents from all but one of them."""
-    cleaned = drop_repeated_lines(docs).select("doc_id", F.col("text").alias("cleaned"))
+    others = F.struct(*(c for c in docs.columns if c not in ("text", "n_chars")))
     return (
-        docs.drop("text", "n_chars")
-        .join(cleaned, "doc_id")
-        .withColumns({"text": F.col("cleaned"), "n_chars": F.char_length("cleaned").cast("long")})
+        drop_repeated_lines(docs, carry=others)
+        .select("carried.*", "text", F.char_length("text").cast("long").alias("n_chars"))
         .select(*docs.columns)
     )
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-equal ones."""
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-equal ones: that of the least id, if any has one.
+
+    Rows are numbered first, since ids may be missing or repeated.
+    """
+    rows = stage(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(rows, id_column="row").select(F.col("doc_id").alias("row"), "component_id")
+    kept = (
+        groups.join(rows.select("row", "doc_id"), "row")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("row"))
+    )
+    return rows.join(kept, "row", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaking = find_benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(leaking.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a passage of a benchmark item.
+
+    They are told by their text, since ids may be missing or repeated.
+    """
+    content = F.xxhash64("text")
+    texts = docs.select(content.alias("content"), "text")
+    leaking = find_benchmark_overlap(texts, read_table(spark, sf_dir, "benchmark"), id_column="content").where("n_hit > 0")
+    return (
+        docs.withColumn("content", content)
+        .join(leaking.select(F.col("doc_id").alias("content")), "content", "left_anti")
+        .select(*docs.columns)
+    )
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

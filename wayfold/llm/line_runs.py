@@ -91,6 +91,7 @@ def drop_repeated_lines(
     batches: int = 4,
     id_column: str = "doc_id",
     text_column: str = "text",
+    carry: Column | None = None,
 ) -> DataFrame:
     """Drop lines that occur in many documents from all but the document of largest id.
 
@@ -100,10 +101,14 @@ def drop_repeated_lines(
 
     Returns ``doc_id, n_lines, n_dropped, text`` for every row of ``docs``.  A null or empty text is
     one empty line.  Rows sharing an id count as one document; a row without an id is kept
-    whole and counts for no line.  Other columns of ``docs`` are not read.
+    whole and counts for no line.  Other columns of ``docs`` are not read, but ``carry``, if given,
+    is added to each row as the column ``carried``.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("content"), text.alias("text"))
+    carried = [] if carry is None else [carry.alias("carried")]
+    texts = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("content"), text.alias("text"), *carried
+    )
     runs, added = LineRuns(), []
     for batch in _id_ranges(texts, batches):
         added.append(stage(line_keys(texts.where(batch), least_length), "lines"))
@@ -122,4 +127,5 @@ def drop_repeated_lines(
         F.size(lines).cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        *(["carried"] if carried else []),
     )
