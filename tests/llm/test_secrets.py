@@ -60,6 +60,34 @@ def test_structure_is_checked():
     assert confirmed_spans(f"é😀 {body}")[0][0] == 3
 
 
+def test_other_forms_of_key_files():
+    # Made-up keys of ascending bytes.
+    kinds = lambda text: [k for _, k, _ in confirmed_spans(text)]
+
+    def pem(data, name="", headers="", line_break="\n"):
+        body = base64.b64encode(data).decode()
+        lines = [f"-----BEGIN {name}PRIVATE KEY-----", *headers.split("\n")] if headers else [f"-----BEGIN {name}PRIVATE KEY-----"]
+        lines += [body[k : k + 64] for k in range(0, len(body), 64)]
+        return line_break.join([*lines, f"-----END {name}PRIVATE KEY-----"])
+
+    part = lambda x: len(x).to_bytes(4, "big") + x
+    private = b"abcdabcd" + bytes(range(64))
+    openssh = b"openssh-key-v1\0" + part(b"none") * 2 + part(b"") + b"\0\0\0\1" + part(bytes(range(51))) + part(private)
+    assert kinds(pem(openssh, "OPENSSH ")) == [3]
+    assert kinds(pem(openssh[:-1], "OPENSSH ")) == kinds(pem(openssh.replace(b"abcdabcd", b"abcdabce"), "OPENSSH ")) == []
+
+    by_password = lambda oid: _element(0x30, _element(0x30, _element(6, bytes.fromhex(oid)) + _element(5, b"")) + _element(4, bytes(range(96))))
+    assert kinds(pem(by_password("2a864886f70d01050d"), "ENCRYPTED ")) == [3]
+    assert kinds(pem(by_password("608648016503040201"), "ENCRYPTED ")) == []  # a digest
+
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0123456789ABCDEF" * 2 + "\n"
+    assert kinds(pem(bytes(range(160)), "RSA ", headers)) == [3]
+    assert kinds(pem(bytes(range(161)), "RSA ", headers)) == kinds(pem(bytes(range(160)), "RSA ")) == []
+
+    assert kinds(json.dumps({"key": pem(_key(), "RSA ")})) == kinds("KEY=" + pem(_key(), line_break="\\r\\n")) == [3]
+    assert kinds(json.dumps(pem(bytes(range(160)), "RSA ", headers)).replace("/", "\\/")) == [3]
+
+
 def test_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (3, "x " * 200_000 + "secret=abcdef", 0), (None, "secret=abcdef", 0)]
     got = {r.doc_id: r for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string, found int")).collect()}

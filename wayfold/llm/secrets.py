@@ -4,7 +4,8 @@ Patterns alone find assignments, access keys and hex runs.  Key files and signed
 inner structure, which is decoded and checked before they are reported, so random text of the
 same alphabet is not:
 
-- ``pem``: a PEM block of a private key, whose base64 body parses as a key encoding;
+- ``pem``: a PEM block of a private key, whose base64 body parses as a key encoding, or whose headers
+  name a cipher that fits it; line breaks may be escaped, as in JSON;
 - ``der``: a bare base64 run, or hex run, that parses as a private key encoding;
 - ``jwt``: three dotted base64url parts whose first decodes to a token header naming an algorithm.
 """
@@ -35,14 +36,23 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+_PEM = re.compile(
+    r"-----BEGIN ((?:[A-Z0-9]+ )*)PRIVATE KEY-----([^-]*(?:-(?!----)[^-]*)*)-----END \1PRIVATE KEY-----"
+)
+_ESCAPED_BREAK = re.compile(r"\\+[nrt]")
+_CIPHER = re.compile(r"[A-Z0-9-]+,((?:[0-9A-F]{16}){1,2})", re.IGNORECASE | re.ASCII)
 #: Base64 of a sequence (first byte 0x30) begins with M.
 _BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])M[A-Za-z0-9+/]{39,}={0,2}")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{58,}")
 #: Base64 of an opening brace and quote, or of a brace and white space, begins with e.
 _JWT = re.compile(r"(?<![A-Za-z0-9_-])e[A-Za-z0-9_-]{7,}\.[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]*")
 
-_SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
+_SEQUENCE, _INTEGER, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x04, 0x06
+
+#: How the object ids of encryption by password begin: PKCS#5 and PKCS#12.
+_BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+
+_OPENSSH = b"openssh-key-v1\0"
 
 
 def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
@@ -65,11 +75,17 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether ``data`` is one sequence holding a version number and key material, with all lengths fitting."""
+    """Whether ``data`` is one sequence holding a private key, with all lengths fitting.
+
+    That is a version number and key material, or a cipher by password and what it encrypted.
+    """
     outer = _elements(data)
     if not outer or len(outer) != 1 or outer[0][0] != _SEQUENCE:
         return False
     inner = _elements(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [_SEQUENCE, _OCTETS]:
+        cipher = _elements(inner[0][1])
+        return bool(cipher and inner[1][1]) and cipher[0][0] == _OBJECT_ID and cipher[0][1].startswith(_BY_PASSWORD)
     if not inner or len(inner) < 2 or inner[0][0] != _INTEGER or len(inner[0][1]) != 1:
         return False
     tags = [tag for tag, _ in inner[1:]]
@@ -79,6 +95,50 @@ def is_private_key(data: bytes) -> bool:
     return numbers or curve or wrapped
 
 
+def is_openssh_key(data: bytes) -> bool:
+    """Whether ``data`` is a key file of OpenSSH: cipher, key derivation, public keys and private part."""
+    if not data.startswith(_OPENSSH):
+        return False
+    at = len(_OPENSSH)
+
+    def number() -> int:
+        nonlocal at
+        at += 4
+        if at > len(data):
+            raise ValueError("a number is cut off")
+        return int.from_bytes(data[at - 4 : at], "big")
+
+    def part() -> bytes:
+        nonlocal at
+        size = number()
+        at += size
+        if at > len(data):
+            raise ValueError("a length does not fit")
+        return data[at - size : at]
+
+    try:
+        cipher, _, _ = part(), part(), part()
+        keys = [part() for _ in range(number())]
+        private = part()
+    except ValueError:
+        return False
+    # Some ciphers add a tag of 16 bytes; an open private part begins with one number twice.
+    fits = len(data) - at in ((0,) if cipher == b"none" else (0, 16))
+    return bool(keys) and len(private) >= 8 and fits and (cipher != b"none" or private[:4] == private[4:8])
+
+
+def _is_pem_key(body: str) -> bool:
+    """Whether what stands between the marks of a PEM block is a private key, after any headers."""
+    lines = _ESCAPED_BREAK.sub("\n", body).replace("\\/", "/").split("\n")
+    headers = dict(map(str.strip, line.split(":", 1)) for line in lines if ":" in line)
+    data = _base64("".join("".join(line for line in lines if ":" not in line).split()))
+    if "ENCRYPTED" in headers.get("Proc-Type", ""):
+        cipher = _CIPHER.fullmatch(headers.get("DEK-Info", ""))
+        # The start value is as long as a block of the cipher.
+        return bool(cipher and data) and len(data) % (len(cipher[1]) // 2) == 0
+    return is_private_key(data) or is_openssh_key(data)
+
+
 def _base64(text: str, altchars: bytes | None = None) -> bytes:
     text = text.rstrip("=")
     try:
@@ -107,7 +167,7 @@ def confirmed_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and end of the keys and tokens whose structure checks out, in order."""
     found = []
     if "-----BEGIN" in text:
-        blocks = [m for m in _PEM.finditer(text) if is_private_key(_base64("".join(m[2].split())))]
+        blocks = [m for m in _PEM.finditer(text) if _is_pem_key(m[2])]
         found += [(m.start(), 3, m.end()) for m in blocks]
     keys = [m for m in _BASE64_KEY.finditer(text) if is_private_key(_base64(m[0]))]
     keys += [m for m in _HEX_KEY.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
