@@ -55,3 +55,11 @@ def test_hotspots_ignore_points_of_failed_receivers(spark):
     assert sum(c.n_points for c in centres) == len(dense)
     assert all(47 < c.center_lat < 48 and 8 < c.center_lon < 9 for c in centres)
     assert without_strays(points.limit(0)).count() == 0
+
+
+def test_hotspots_keep_small_towns_of_many_regions(spark):
+    # Made-up points: 150 towns in regions of their own, a trip with one reading far off, and a sparse long trip.
+    towns = [(f"t{k}", 20.2 + k // 15 * 3 + i / 100, -100.7 + k % 15 * 3 + i / 100) for k in range(150) for i in range(4)]
+    sparse = [("long", 50.0, 10.0), ("long", 55.0, 20.0), ("long", 60.0, 30.0)]
+    points = spark.createDataFrame([*towns, *sparse, ("t0", -33.5, 151.2)], "trajectory_id string, latitude double, longitude double")
+    assert sorted(map(tuple, without_strays(points).collect())) == sorted(towns + sparse)
