@@ -20,8 +20,14 @@ from wayfold.session import read_table, stage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    found = identify_language(docs, fit_languages(docs))
+    """Drop documents in which no language can be recognised.
+
+    If no document has a label to learn from, those that hold a letter are kept.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
 
 

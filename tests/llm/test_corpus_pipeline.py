@@ -2,7 +2,7 @@
 
 import os
 
-from corpus_pipeline import one_of_each_group, without_benchmark, without_repeated_lines
+from corpus_pipeline import known_language, one_of_each_group, without_benchmark, without_repeated_lines
 
 _SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,3 +38,10 @@ def test_benchmark_passages_are_found_without_an_id(spark, scratch):
     rows = [(None, f"see {item} here", "x"), (None, "clean", "x"), (4, item, "x"), (4, "clean too", "y")]
     got = _found(without_benchmark(spark, _documents(spark, rows), scratch))
     assert [t for _, t, _, _ in got] == ["clean", "clean too"]
+
+
+def test_documents_without_any_label_are_kept_if_they_hold_a_letter(spark, scratch):
+    docs = _documents(spark, [(1, "some words", "x"), (2, "12 ?!", "x"), (3, "漢", "x")]).selectExpr(
+        "doc_id", "text", "cast(null as string) lang", "source", "n_chars"
+    )
+    assert sorted(r.doc_id for r in known_language(spark, docs, scratch).collect()) == [1, 3]
