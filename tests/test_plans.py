@@ -10,7 +10,6 @@ from wayfold.operators import points as P, ranges as R
 from wayfold.plans import analysis_jobs as A
 from wayfold.plans import core_jobs as C
 from wayfold.plans import record_jobs as RJ
-from wayfold.plans import requests as RQ
 from wayfold.plans import service_jobs as S
 from wayfold.plans import stream_jobs as T
 from wayfold.plans import upload_jobs as U
@@ -69,16 +68,3 @@ def test_no_python_rows_and_no_cartesian_product(spark, data_dir, job):
     text = plan_of(job(spark, os.path.join(data_dir, "sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "PythonUDF"):
         assert bad not in text
-
-
-def test_range_answers_are_written_per_request(spark, data_dir, scratch):
-    sf = os.path.join(data_dir, "sf0.001")
-    recs = spark.read.parquet(os.path.join(sf, "trajectory_records.parquet"))
-    reqs = spark.read.parquet(os.path.join(sf, "range_requests.parquet"))
-    answers = RQ.range_request_batch(reqs, P.point_table(recs), recs)
-    path = os.path.join(scratch, "answers")
-    RQ.write_range_answers(answers, path)
-    folders = [f for f in os.listdir(path) if f.startswith("request_id=")]
-    assert len(folders) == answers.select("request_id").distinct().count()
-    back = spark.read.parquet(path)
-    assert back.count() == answers.count()

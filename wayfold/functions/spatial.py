@@ -62,3 +62,11 @@ def wkt_point(lon: Column, lat: Column) -> Column:
         return F.round(c.cast("decimal(38,18)"), 6).cast("decimal(38,6)").cast("string")
 
     return F.concat(F.lit("POINT ("), six(lon), F.lit(" "), six(lat), F.lit(")"))
+
+
+def great_circle_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance on a sphere of radius 6,371,000 m, by the haversine formula."""
+    half_lat = F.sin(F.radians(lat2 - lat1) / 2)
+    half_lon = F.sin(F.radians(lon2 - lon1) / 2)
+    h = half_lat * half_lat + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half_lon * half_lon
+    return 2 * 6_371_000.0 * F.asin(F.least(F.lit(1.0), F.sqrt(h)))

@@ -15,6 +15,10 @@ from wayfold.functions import samples as S
 from wayfold.schemas import POINT_COLUMNS
 from wayfold.sources.records import current_records, dataset_records
 
+# Stored points are clustered by week, and within it by cells of this side in degrees.
+WEEK_SECONDS = 604_800
+CLUSTER_CELL = 0.05
+
 
 def _keys(df: DataFrame, wanted: list[str]) -> list[str]:
     return [c for c in wanted if c in df.columns]
@@ -42,7 +46,7 @@ def extract_coordinates(records: DataFrame) -> DataFrame:
     latitude = location[0] and longitude = location[1], null when the element,
     the location or that position is missing.  NaN stays NaN.
     """
-    keys = _keys(records, ["dataset", "upload_id", "batch_id", "epoch", "trajectory_id", "vehicle_id"])
+    keys = _keys(records, ["dataset", "file", "upload_id", "batch_id", "epoch", "trajectory_id", "vehicle_id"])
     exploded = records.select(*keys, F.posexplode("trajectory").alias("point_idx", "sample"))
     return exploded.select(
         *keys,
@@ -58,10 +62,10 @@ def to_points(records: DataFrame) -> DataFrame:
 
     A sample is skipped when it is null, its location is null or shorter than
     two, or a coordinate is null or NaN.  A third coordinate is ignored.
-    Repeated records give repeated rows.  Storage keys (``dataset``,
+    Repeated records give repeated rows.  Storage keys (``dataset``, ``file``,
     ``upload_id``, ``batch_id``, ``epoch``) are kept when present.
     """
-    keys = _keys(records, ["dataset", "upload_id", "batch_id", "epoch"])
+    keys = _keys(records, ["dataset", "file", "upload_id", "batch_id", "epoch"])
     flat = extract_coordinates(records)
     usable = (
         F.col("latitude").isNotNull()
@@ -86,23 +90,22 @@ def point_table(records: DataFrame) -> DataFrame:
 def write_point_table(points: DataFrame, path: str) -> None:
     """Store a point table as Parquet, clustered for range scans.
 
-    Rows are range-partitioned on the dataset and a coarse grid cell, then
-    sorted within files, so Parquet row-group statistics on latitude and
-    longitude let box filters skip most of the file.
+    Rows are ordered by dataset, week and grid cell, so the statistics of files, row groups and
+    pages let a dataset, an interval or a box skip most of the table.  A crowded cell is split at
+    its coordinates and times, so no task writes more of it than others write of theirs.
     """
     from wayfold.functions.spatial import grid_cell
 
-    cell = 0.05
-    keyed = points.withColumn("_cell_lat", grid_cell(F.col("latitude"), cell)).withColumn(
-        "_cell_lon", grid_cell(F.col("longitude"), cell)
-    )
-    by = _keys(keyed, ["dataset"]) + ["_cell_lat", "_cell_lon"]
-    (
-        keyed.repartitionByRange(*by)
-        .sortWithinPartitions(*by, "latitude", "longitude")
-        .drop("_cell_lat", "_cell_lon")
-        .write.parquet(path)
+    keyed = points.withColumns(
+        {
+            "_week": F.floor(F.col("timestamp") / F.lit(WEEK_SECONDS)),
+            "_cell_lat": grid_cell(F.col("latitude"), CLUSTER_CELL),
+            "_cell_lon": grid_cell(F.col("longitude"), CLUSTER_CELL),
+        }
     )
+    by = [*_keys(keyed, ["dataset"]), "_week", "_cell_lat", "_cell_lon", "latitude", "longitude", "timestamp"]
+    ordered = keyed.repartitionByRange(*by).sortWithinPartitions(*by)
+    ordered.drop("_week", "_cell_lat", "_cell_lon").write.parquet(path)
 
 
 def parallel_arrays(records: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from wayfold.geometry import Box
 DATASET = "metro_all"
 # A downtown box, latitude and longitude in degrees.
 BOX = Box(lat_min=47.36, lon_min=8.52, lat_max=47.39, lon_max=8.56)
+# The downtown box that is asked of uploaded datasets.
+UPLOAD_BOX = Box(lat_min=47.36, lon_min=8.53, lat_max=47.38, lon_max=8.56)
 # One week, 2026-03-09 to 2026-03-16 00:00 UTC, epoch seconds.
 TIME_MIN = 1773014400
 TIME_MAX = 1773619200
@@ -31,3 +33,7 @@ GAP_SECONDS = 300
 MAX_RATE = 0.01
 # Silence in seconds that ends a trip in the live feed.
 SESSION_GAP = 600
+# Greatest distance in degrees (about 500 m) between trajectories on the same route.
+ROUTE_EPS = 0.005
+# Trips before this time, 2026-03-23 00:00 UTC, teach the travel time model; later ones are predicted.
+LEARN_BEFORE = 1774224000

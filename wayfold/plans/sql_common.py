@@ -30,3 +30,30 @@ pts AS (
   FROM elems
   WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
 )"""
+
+# The tracks: usable samples with a time, in seconds, inside the service area whichever way round.
+_SECONDS = "timestamp"
+for _ in range(3):
+    _SECONDS = f"(CASE WHEN {_SECONDS} > 100000000000 THEN {_SECONDS} // 1000 ELSE {_SECONDS} END)"
+
+TRACKS_CTE = CURRENT_RECORDS_CTE + f""",
+numbered AS (SELECT row_number() OVER () AS rec, * FROM cur),
+samples AS (
+  SELECT rec, {_SECONDS} AS ts, latitude AS a, longitude AS b
+  FROM (SELECT rec, s.timestamp AS timestamp, s.location[1] AS latitude, s.location[2] AS longitude
+        FROM (SELECT rec, unnest(trajectory) AS s FROM numbered))
+  WHERE timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND NOT isnan(latitude) AND NOT isnan(longitude)
+),
+mended AS (
+  SELECT DISTINCT rec, ts, a AS latitude, b AS longitude FROM samples WHERE a BETWEEN 40 AND 55 AND b BETWEEN 0 AND 20
+  UNION
+  SELECT rec, ts, b, a FROM samples
+  WHERE NOT (a BETWEEN 40 AND 55 AND b BETWEEN 0 AND 20) AND b BETWEEN 40 AND 55 AND a BETWEEN 0 AND 20
+),
+tracks AS (
+  SELECT DISTINCT dataset, trajectory_id, vehicle_id, trajectory
+  FROM (SELECT rec, list({{'location': [latitude, longitude], 'timestamp': ts}} ORDER BY ts, latitude, longitude) AS trajectory
+        FROM mended GROUP BY rec)
+  JOIN (SELECT rec, dataset, trajectory_id, vehicle_id FROM numbered) USING (rec)
+)"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.plans import params
 from wayfold.session import new_work_path, read_table, stage
 from wayfold.sources import datasets as DS
 from wayfold.sources import json_bodies as J
@@ -31,20 +32,20 @@ def json_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every upload into a fresh dataset store and list the stored records.
-
-    The store (trajectories, points, catalog, quarantine) is written under the
-    session's shared work folder; the result is read back through the
-    catalog, so it shows exactly what a reader of the store sees.
-    """
+    """Ingest every upload into a fresh dataset store and list the records that it then holds."""
     root = new_work_path(spark, "datasets")
-    catalog = DS.ingest_uploads(spark, bodies(spark, tables_dir), root)
-    stored = spark.read.schema(DS.STORED_RECORDS).parquet(f"{root}/trajectories")
-    current = stored.join(catalog.select("dataset", "upload_id"), ["dataset", "upload_id"], "left_semi")
-    return current.select(
+    DS.ingest_uploads(spark, bodies(spark, tables_dir), root)
+    return DS.stored_trajectories(spark, root).select(
         "dataset",
         "upload_id",
         "trajectory_id",
         "vehicle_id",
         F.when(F.col("trajectory").isNotNull(), F.size("trajectory")).cast("int").alias("n_samples"),
     )
+
+
+def uploaded_dataset_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest every upload, then answer a downtown box query from each stored dataset."""
+    root = new_work_path(spark, "datasets")
+    DS.ingest_uploads(spark, bodies(spark, tables_dir), root)
+    return DS.stored_range(spark, root, params.UPLOAD_BOX)

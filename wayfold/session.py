@@ -79,6 +79,13 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().getParent().toString() for found in fs.globStatus(marks) or [])
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files of no bytes in ``folder``, which Spark's file sources pass over."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(path) if f.isFile() and not f.getLen()]
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet folder with a declared schema; an absent folder reads as no rows."""
     if path_exists(spark, path):

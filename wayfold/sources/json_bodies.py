@@ -23,10 +23,6 @@ _SENTINEL = "~wayfold:end-of-body:7f3a9c~"
 _INTEGER_TYPES = ("BIGINT",)
 
 
-def _ty(v: Column) -> Column:
-    return F.expr("schema_of_variant(v)") if v is None else F.schema_of_variant(v)
-
-
 def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
@@ -43,14 +39,15 @@ def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def _as_array(v: Column) -> Column:
+def as_array(v: Column) -> Column:
+    """The elements of a variant array; null for any other variant."""
     return F.try_variant_get(v, "$", "array<variant>")
 
 
 def one_json_value(body: Column) -> Column:
     """True when ``body`` is exactly one JSON value (whitespace around it allowed)."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_SENTINEL}"]')))
-    items = _as_array(wrapped)
+    items = as_array(wrapped)
     return (
         wrapped.isNotNull()
         & (F.size(items) == 2)
@@ -64,20 +61,21 @@ def _sample_ok(s: Column) -> Column:
     loc_type = F.schema_of_variant(loc)
     loc_ok = _is_null_or_absent(loc_type) | (
         loc_type.startswith("ARRAY")
-        & F.forall(_as_array(loc), lambda x: _is_number(F.schema_of_variant(x)))
+        & F.forall(as_array(loc), lambda x: _is_number(F.schema_of_variant(x)))
     )
     return F.schema_of_variant(s).startswith("OBJECT") & loc_ok & (
         _is_null_or_absent(ts_type) | _is_integer(ts_type)
     )
 
 
-def _record_ok(e: Column) -> Column:
+def record_ok(e: Column) -> Column:
+    """Whether a variant is a record object whose ids, times and locations have the declared types."""
     tid_t = F.schema_of_variant(_field(e, "trajectory_id"))
     vid_t = F.schema_of_variant(_field(e, "vehicle_id"))
     traj = _field(e, "trajectory")
     traj_t = F.schema_of_variant(traj)
     traj_ok = _is_null_or_absent(traj_t) | (
-        traj_t.startswith("ARRAY") & F.forall(_as_array(traj), _sample_ok)
+        traj_t.startswith("ARRAY") & F.forall(as_array(traj), _sample_ok)
     )
     return (
         F.schema_of_variant(e).startswith("OBJECT")
@@ -116,13 +114,13 @@ def upload_validation(bodies: DataFrame) -> DataFrame:
     """
     p = _parsed(bodies)
     is_array = F.col("_type").startswith("ARRAY")
-    elements = _as_array(F.col("_v"))
+    elements = as_array(F.col("_v"))
     reason = (
         F.when(~valid_dataset_name(F.col("dataset")), F.lit("bad_name"))
         .when(F.col("body").isNull(), F.lit("null_body"))
         .when(~F.col("_single"), F.lit("not_json"))
         .when(~is_array, F.lit("not_array"))
-        .when(~F.forall(elements, _record_ok), F.lit("bad_type"))
+        .when(~F.forall(elements, record_ok), F.lit("bad_type"))
     )
     return p.select(
         "upload_id",
@@ -144,7 +142,7 @@ def json_scan(bodies: DataFrame) -> DataFrame:
     p = _parsed(bodies)
     t = F.col("_type")
     elements = (
-        F.when(t.startswith("ARRAY"), _as_array(F.col("_v")))
+        F.when(t.startswith("ARRAY"), as_array(F.col("_v")))
         .when(t.startswith("OBJECT"), F.array(F.col("_v")))
         .otherwise(F.array(F.lit(None).cast("variant")))
     )
@@ -158,7 +156,7 @@ def json_scan(bodies: DataFrame) -> DataFrame:
 
     traj = _field(e, "trajectory")
     n_samples = F.when(
-        is_obj & F.schema_of_variant(traj).startswith("ARRAY"), F.size(_as_array(traj))
+        is_obj & F.schema_of_variant(traj).startswith("ARRAY"), F.size(as_array(traj))
     )
     return exploded.select(
         "upload_id",
@@ -170,36 +168,18 @@ def json_scan(bodies: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(bodies: DataFrame) -> DataFrame:
-    """Typed records of every accepted upload: upload_id, dataset, uploaded_at, record columns."""
-    judged = upload_validation(bodies).where("accepted").select("upload_id")
-    p = _parsed(bodies.join(judged, "upload_id", "left_semi"))
-    exploded = p.select(
-        "upload_id", "dataset", "uploaded_at", F.explode(_as_array(F.col("_v"))).alias("e")
-    )
-    e = F.col("e")
-    return exploded.select(
-        "upload_id",
-        "dataset",
-        "uploaded_at",
+def record_fields(e: Column) -> list[Column]:
+    """The typed columns of a record variant."""
+    return [
         F.try_variant_get(e, "$.trajectory_id", "bigint").alias("trajectory_id"),
         F.try_variant_get(e, "$.vehicle_id", "bigint").alias("vehicle_id"),
         F.try_variant_get(e, "$.trajectory", SAMPLES_DDL).alias("trajectory"),
-    )
-
-
-def current_uploads(bodies: DataFrame) -> DataFrame:
-    """Per valid dataset name, the accepted upload that is the dataset now.
-
-    The latest ``uploaded_at`` wins, ties to the larger upload_id.
-    """
-    judged = upload_validation(bodies).where("accepted").select("upload_id")
-    acc = bodies.join(judged, "upload_id", "left_semi")
-    latest = acc.groupBy("dataset").agg(F.max(F.struct("uploaded_at", "upload_id")).alias("v"))
-    return latest.select("dataset", F.col("v.upload_id").alias("upload_id"), F.col("v.uploaded_at").alias("uploaded_at"))
+    ]
 
 
-def ingested_records(bodies: DataFrame) -> DataFrame:
-    """Records of each dataset's current accepted upload, repeats kept."""
-    cur = current_uploads(bodies).select("upload_id")
-    return accepted_records(bodies.join(cur, "upload_id", "left_semi"))
+def typed_records(bodies: DataFrame) -> DataFrame:
+    """Typed records of bodies that were accepted before: dataset, upload_id, uploaded_at, record columns."""
+    elements = as_array(F.try_parse_json(F.col("body")))
+    return bodies.select("dataset", "upload_id", "uploaded_at", F.explode(elements).alias("e")).select(
+        "dataset", "upload_id", "uploaded_at", *record_fields(F.col("e"))
+    )
