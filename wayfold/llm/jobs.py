@@ -15,13 +15,14 @@ from wayfold.llm.benchmark_overlap import find_benchmark_overlap
 from wayfold.llm.language_id import LanguageModel, fit_languages, identify_language
 from wayfold.llm.line_runs import drop_repeated_lines
 from wayfold.llm.pieces import decode_pieces, encode_pieces, load_pieces
+from wayfold.llm.quality import document_statistics, fit_quality, score_quality
 from wayfold.llm.repeated_passages import drop_repeated_passages
 from wayfold.llm.secrets import CONFIRMED_KINDS, PATTERN_KINDS, find_secrets
 from wayfold.llm.shingle_join import similar_groups
 from wayfold.llm.token_files import read_token_checksums, read_token_counts, write_token_files
 from wayfold.llm.vector_graph import near_duplicate_vectors
 from wayfold.llm.web_archive import read_index, write_archive
-from wayfold.session import new_work_path, read_table
+from wayfold.session import new_work_path, read_table, stage
 
 
 def tokenizer_file(name: str) -> str:
@@ -137,3 +138,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-equal documents that each document belongs to."""
     return similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+#: Documents that score at least this much are predicted to be good.
+GOOD_FROM = 0.3
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labelled ones."""
+    measured = stage(document_statistics(read_table(spark, tables_dir, "documents")), "document-statistics")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = fit_quality(measured.where(~_held_out()).join(labels, "doc_id"))
+    return score_quality(measured, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    )
