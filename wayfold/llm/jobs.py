@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wayfold.llm.benchmark_overlap import find_benchmark_overlap
 from wayfold.llm.language_id import LanguageModel, fit_languages, identify_language
 from wayfold.llm.line_runs import drop_repeated_lines
+from wayfold.llm.phrases import mine_phrases
 from wayfold.llm.pieces import decode_pieces, encode_pieces, load_pieces
 from wayfold.llm.quality import document_statistics, fit_quality, score_quality
 from wayfold.llm.repeated_passages import drop_repeated_passages
@@ -152,3 +153,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_quality(measured, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
     )
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 best phrases of two to four words in each language of the documents."""
+    return mine_phrases(read_table(spark, tables_dir, "documents"))
