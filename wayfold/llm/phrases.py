@@ -30,7 +30,7 @@ from wayfold.session import stage
 UNDETERMINED = "und"
 
 #: Rows that a task gathers before it adds them up, and distinct ones it keeps before it sends them on.
-GATHERED, KEPT = 2_000_000, 1_000_000
+GATHERED, KEPT = 500_000, 250_000
 
 _SCALE = 2_000_000
 _ENDS = np.zeros(256, bool)
@@ -83,10 +83,10 @@ def _add_up(rows: Iterator[pa.Table], total: str) -> Iterator[pa.RecordBatch]:
             held = [combined(held)]
             size = len(held[0])
             if size >= KEPT:
-                yield from held[0].to_batches(max_chunksize=100_000)
+                yield from held[0].to_batches(max_chunksize=20_000)
                 held, size = [], 0
     if size:
-        yield from combined(held).to_batches(max_chunksize=100_000)
+        yield from combined(held).to_batches(max_chunksize=20_000)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
