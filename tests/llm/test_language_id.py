@@ -51,11 +51,11 @@ def test_odd_texts(spark):
 
 
 def test_copies_and_common_headers_leave_room_for_other_texts(spark):
-    # Made-up texts: many copies of one that sorts first, and one source whose texts share a long header.
+    # Made-up texts: many copies of one that comes first, and texts that share a long header.
     header = "0 aaa bbb " * 60
-    rows = [("0 aaa", "en", "a")] * 50 + [(header + "der Hund und die Katze " * 60 + str(i), "de", "b") for i in range(9)]
-    rows += [("the cat and the dog " * 20, "en", "c"), ("where is the other house " * 20, "en", "a")]
-    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    rows = [("0 aaa", "en")] * 50 + [(header + "der Hund und die Katze " * 60 + str(i), "de") for i in range(9)]
+    rows += [("the cat and the dog " * 20, "en"), ("where is the other house " * 20, "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
     model = fit_languages(docs, texts_per_language=6, order=F.lit(0))
     asked = spark.createDataFrame([("the other dog",), ("die Katze und der Hund",), ("where is the cat",)], "text string")
     assert [r.lang_pred for r in identify_language(asked, model).collect()] == ["en", "de", "en"]

@@ -44,8 +44,10 @@ def test_files_hold_the_ids_of_the_tokenizer(spark, scratch, tokenizer_path, dat
         ids = library.encode(text or "", add_special_tokens=False).ids + [1]
         expected[i] = (len(ids), start, zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
-    counts = read_token_counts(spark, path).join(read_token_checksums(spark, path), "doc_id")
-    assert {r.doc_id: (r.n_tokens, r.start, r.ids_crc32) for r in counts.collect()} == expected
+    assert {r.doc_id: (r.n_tokens, r.start, r.ids_crc32) for r in read_token_checksums(spark, path).collect()} == expected
+    assert {r.doc_id: (r.n_tokens, r.start) for r in read_token_counts(spark, path).collect()} == {
+        i: x[:2] for i, x in expected.items()
+    }
 
     files = sorted(glob.glob(f"{path}/shard=*/*.parquet"), key=lambda f: int(f.split("shard=")[1].split("/")[0]))
     assert len(files) > 3

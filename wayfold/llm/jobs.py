@@ -20,7 +20,7 @@ from wayfold.llm.quality import document_statistics, fit_quality, score_quality
 from wayfold.llm.repeated_passages import drop_repeated_passages
 from wayfold.llm.secrets import CONFIRMED_KINDS, PATTERN_KINDS, find_secrets
 from wayfold.llm.shingle_join import similar_groups
-from wayfold.llm.token_files import read_token_checksums, read_token_counts, write_token_files
+from wayfold.llm.token_files import read_token_checksums, write_token_files
 from wayfold.llm.vector_graph import near_duplicate_vectors
 from wayfold.llm.web_archive import read_index, write_archive
 from wayfold.session import new_work_path, read_table, stage
@@ -36,8 +36,9 @@ def _sha256(text: Column | str) -> Column:
 
 
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate links and groups of all embeddings, at a cosine of 0.95."""
-    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+    """Near-duplicate links and groups of all embeddings, at a cosine of 0.95, and which one of each group stays."""
+    found = near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,11 +69,7 @@ def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_path(spark, "tokens")
     docs = read_table(spark, tables_dir, "documents")
     write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return (
-        read_token_counts(spark, path)
-        .join(read_token_checksums(spark, path), "doc_id")
-        .select("doc_id", "start", "n_tokens", "ids_crc32")
-    )
+    return read_token_checksums(spark, path)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,24 +103,20 @@ def fit_languages(
     text_column: str = "text",
     language_column: str = "lang",
     order: Column | None = None,
-    source_column: str = "source",
 ) -> LanguageModel:
     """Learn every language in ``labelled`` from a bounded sample of its texts.
 
-    At most ``texts_per_language`` different texts are read per language, and a passage of
-    ``characters_per_text`` characters from any place in each.  Sources take turns, if there is
-    a column of them, and each gives its first texts by ``order`` (a hash of the text unless
-    given).  Rows without text or language teach nothing.
+    At most ``texts_per_language`` different texts are read per language, the first by ``order`` (a
+    hash of the text unless given), and a passage of ``characters_per_text`` characters from any
+    place in each.  Rows without text or language teach nothing; no other column is read.
     """
     text = F.col(text_column)
     key = F.xxhash64(F.lit(1), text)
     places = F.greatest(F.char_length(text) - characters_per_text + 1, F.lit(1))
-    source = F.col(source_column).cast("string") if source_column in labelled.columns else F.lit(None).cast("string")
     different = (
         labelled.where(text.isNotNull() & (F.char_length(text) > 0))
         .select(
             F.col(language_column).cast("string").alias("language"),
-            source.alias("source"),
             F.xxhash64(text).alias("hash"),
             key.alias("key"),
             (F.xxhash64(text) if order is None else order).alias("rank"),
@@ -128,14 +124,11 @@ def fit_languages(
         )
         .where("language is not null")
         .groupBy("language", "hash", "key")
-        .agg(F.min("source").alias("source"), F.min("rank").alias("rank"), F.first("text").alias("text"))
+        .agg(F.min("rank").alias("rank"), F.first("text").alias("text"))
     )
-    of_source = Window.partitionBy("language", "source").orderBy("rank", "hash", "key")
-    of_language = Window.partitionBy("language").orderBy("turn", "rank", "hash", "key")
+    first = Window.partitionBy("language").orderBy("rank", "hash", "key")
     sample = (
-        different.withColumn("turn", F.row_number().over(of_source))
-        .where(F.col("turn") <= texts_per_language)
-        .withColumn("at", F.row_number().over(of_language))
+        different.withColumn("at", F.row_number().over(first))
         .where(F.col("at") <= texts_per_language)
         .collect()
     )

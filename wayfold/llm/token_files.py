@@ -236,31 +236,44 @@ def write_token_files(
         files.write.options(**PARQUET_OPTIONS).partitionBy("shard").parquet(path)
 
 
-def read_token_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, n_tokens, start`` of every document: ``start`` counts the ids of all documents before it.
-
-    Only the columns of document ids and counts are read.
-    """
-    counts = spark.read.schema(_FILE_SCHEMA).parquet(path).select("shard", "doc_id", "n_tokens")
-    totals = counts.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+def _with_starts(spark: SparkSession, path: str, documents: DataFrame) -> DataFrame:
+    """``documents`` (with ``shard, doc_id, n_tokens``) and ``start``, the ids of all documents before each."""
+    totals = spark.read.schema(_FILE_SCHEMA).parquet(path).groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
     inside = Window.partitionBy("shard").orderBy("doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        counts.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
+        documents.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
         .join(offsets, "shard")
-        .select("doc_id", "n_tokens", (F.col("offset") + F.col("inside")).alias("start"))
+        .withColumn("start", F.col("offset") + F.col("inside"))
     )
 
 
+def read_token_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, n_tokens, start`` of every document: ``start`` counts the ids of all documents before it.
+
+    Only the columns of document ids and counts are read.
+    """
+    counts = spark.read.schema(_FILE_SCHEMA).parquet(path).select("shard", "doc_id", "n_tokens")
+    return _with_starts(spark, path, counts).select("doc_id", "n_tokens", "start")
+
+
 def read_token_checksums(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, ids_crc32``: the CRC-32 of each document's ids as little-endian 32-bit integers."""
+    """``doc_id, start, n_tokens, ids_crc32`` of every document, from the ids themselves.
+
+    ``ids_crc32`` is the CRC-32 of its ids as little-endian 32-bit integers.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["ids"]
             bounds, ids = lists.offsets.to_pylist(), lists.values.to_numpy().astype("<u4")
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sums, pa.int64())], names=["doc_id", "ids_crc32"])
-
-    return spark.read.schema(_FILE_SCHEMA).parquet(path).select("doc_id", "ids").mapInArrow(run, "doc_id long, ids_crc32 long")
+            yield pa.RecordBatch.from_arrays(
+                [batch["shard"], batch["doc_id"], pa.array(np.diff(bounds)), pa.array(sums, pa.int64())],
+                names=["shard", "doc_id", "n_tokens", "ids_crc32"],
+            )
+
+    stored = spark.read.schema(_FILE_SCHEMA).parquet(path).select("shard", "doc_id", "ids")
+    read = stored.mapInArrow(run, "shard int, doc_id long, n_tokens long, ids_crc32 long")
+    return _with_starts(spark, path, read).select("doc_id", "start", "n_tokens", "ids_crc32")

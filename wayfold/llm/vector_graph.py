@@ -8,7 +8,8 @@
 4. Every vector is searched for in its shards: a greedy walk from the shard's medoid reaches its
    neighbourhood, then the search expands through everything within range.
 5. Links are verified by exact cosine.  A sample of vectors is compared with all others; if too
-   many of its links are missing, the shards overlap more and the search is repeated.
+   many of its links are missing, the shards overlap more, the walk keeps more in view, and the
+   search is repeated.
 
 Pairs are counted inside the shards and never written out, so a large group costs no rows.
 """
@@ -37,7 +38,7 @@ NEAR_CANDIDATES, RANDOM_CANDIDATES, KEPT_LINKS = 48, 32, 20
 #: How much closer to a kept neighbour a candidate must be to be dropped, in distance.
 PRUNE_FACTOR = 1.2
 
-#: Closest vectors the greedy walk keeps in view.
+#: Closest vectors the greedy walk keeps in view at first.
 BEAM = 24
 
 #: Vectors compared with all others to measure recall.
@@ -131,7 +132,9 @@ def _shard_links(shard: pa.Table) -> pa.Table:
     return pa.table({"vec_id": ids[np.r_[a, b]], "neighbour": ids[np.r_[b, a]]})
 
 
-def _search(query: int, vectors: np.ndarray, first: np.ndarray, links: np.ndarray, start: int, least: float) -> np.ndarray:
+def _search(
+    query: int, vectors: np.ndarray, first: np.ndarray, links: np.ndarray, start: int, least: float, beam: int
+) -> np.ndarray:
     """All vectors within range that a walk from ``start`` reaches, the query included."""
     target = vectors[query]
     seen = np.zeros(len(vectors), bool)
@@ -139,7 +142,7 @@ def _search(query: int, vectors: np.ndarray, first: np.ndarray, links: np.ndarra
     seen[start] = True
     found, scores = np.array([start]), vectors[[start]] @ target
     while True:
-        top = np.argsort(-scores, kind="stable")[:BEAM]
+        top = np.argsort(-scores, kind="stable")[:beam]
         view = found[np.union1d(top, np.flatnonzero(scores >= least))]
         view = view[~done[view]]
         if not len(view):
@@ -151,7 +154,7 @@ def _search(query: int, vectors: np.ndarray, first: np.ndarray, links: np.ndarra
         found, scores = np.concatenate([found, reached]), np.concatenate([scores, vectors[reached] @ target])
 
 
-def _shard_search(least: float):
+def _shard_search(least: float, beam: int):
     """For each vector of a shard, the copies it links with there and the least id it is joined to."""
 
     def run(shard: pa.Table) -> pa.Table:
@@ -169,7 +172,7 @@ def _shard_search(least: float):
         shards = np.array(shard["shards"].to_pylist())
         counted, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for k in range(len(ids)):
-            found = _search(k, vectors, first, links, start, least)
+            found = _search(k, vectors, first, links, start, least, beam)
             found = found[found != k]
             if not len(found):
                 continue
@@ -200,7 +203,7 @@ def _true_links(sample: list, least: float):
     return run
 
 
-def _links(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float) -> DataFrame:
+def _links(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float, beam: int) -> DataFrame:
     """``vec_id, links, joined`` per vector and shard, from building and searching the graph."""
     dealt = stage(
         vectors.mapInArrow(
@@ -215,16 +218,17 @@ def _links(vectors: DataFrame, centres: np.ndarray, overlap: int, least: float)
         .agg(F.collect_set("neighbour").alias("neighbours"))
     )
     found = dealt.join(lists, "vec_id", "left").groupBy("shard")
-    return stage(found.applyInArrow(_shard_search(least), "vec_id long, links long, joined long"), "vector-links")
+    return stage(found.applyInArrow(_shard_search(least, beam), "vec_id long, links long, joined long"), "vector-links")
 
 
 def _recall(vectors: DataFrame, found: DataFrame, least: float) -> float:
-    """The share of a sample's true links that were found."""
+    """The share of its true links that was found, averaged over a sample of the vectors that have any."""
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(AUDITED).collect()
-    true = vectors.mapInArrow(_true_links(sample, least), "vec_id long, links long").agg(F.sum("links")).first()[0]
-    ids = [r.vec_id for r in sample]
-    have = found.where(F.col("vec_id").isin(ids)).agg(F.sum("links")).first()[0]
-    return have / true if true else 1.0
+    true = vectors.mapInArrow(_true_links(sample, least), "vec_id long, links long")
+    have = found.where(F.col("vec_id").isin([r.vec_id for r in sample]))
+    wanted, got = (dict(x.groupBy("vec_id").agg(F.sum("links")).collect()) for x in (true, have))
+    shares = [got.get(i, 0) / n for i, n in wanted.items() if n]
+    return sum(shares) / len(shares) if shares else 1.0
 
 
 def near_duplicate_vectors(
@@ -238,12 +242,15 @@ def near_duplicate_vectors(
 
     Returns ``vec_id, n_links, component_id`` for every row: how many other vectors it is linked
     with directly, and the least id it is linked to through any chain.  Vectors that are null,
-    empty, zero or hold a null or non-finite component link with nothing.  All others must have
-    the same length and an id; ids must be unique.  Every reported link is exact; at least
-    ``least_recall`` of an audited sample's links are found.
+    empty, zero or hold a null or non-finite component link with nothing.  A shorter vector counts as
+    filled up with zeros.  Vectors must have an id, and ids must be unique.  Every reported link is
+    exact; a sample is audited at every size, and at least ``least_recall`` of its links are found.
     """
     rows = embeddings.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"))
     units = stage(rows.mapInArrow(_unit_vectors, "vec_id long, unit binary"), "unit-vectors")
+    width = units.agg(F.max(F.octet_length("unit"))).first()[0]
+    if width:
+        units = units.withColumn("unit", F.rpad("unit", width, F.lit(b"\0")))
     vectors = stage(
         units.where("unit is not null and vec_id is not null")
         .groupBy("unit")
@@ -256,11 +263,12 @@ def near_duplicate_vectors(
         return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     sample = vectors.orderBy(F.xxhash64("unit")).limit(CENTRE_SAMPLE).select("unit").toArrow()
     centres = _centres(_matrix(sample["unit"]), count // SHARD_SIZE + 1)
-    overlap = 2
-    found = _links(vectors, centres, overlap, least)
-    while overlap < len(centres) and _recall(vectors, found, least) < least_recall:
-        overlap *= 2
-        found = _links(vectors, centres, overlap, least)
+    overlap, beam = min(2, len(centres)), BEAM
+    found = _links(vectors, centres, overlap, least, beam)
+    # Once a walk keeps everything in view it misses nothing that it can reach.
+    while _recall(vectors, found, least) < least_recall and beam <= count:
+        overlap, beam = min(2 * overlap, len(centres)), 4 * beam
+        found = _links(vectors, centres, overlap, least, beam)
 
     groups = component_labels(found.select(F.col("vec_id").alias("src"), F.col("joined").alias("dst")))
     per_vector = (
