@@ -51,7 +51,7 @@ def issues(r):
             stamps.append(smp.timestamp)
         if smp.location is not None and len(smp.location) >= 2:
             lat, lon = smp.location[0], smp.location[1]
-            if lat is not None and lon is not None and (
+            if lat is None or lon is None or (
                 math.isnan(lat) or math.isnan(lon) or not -90 <= lat <= 90 or not -180 <= lon <= 180
                 or (lat == 0 and lon == 0)
             ):

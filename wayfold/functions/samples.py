@@ -70,3 +70,33 @@ def consecutive_pairs(arr: Column, fn) -> Column:
     """
     m = F.greatest(F.size(arr) - 1, F.lit(0))
     return F.zip_with(F.slice(arr, F.lit(1), m), F.slice(arr, F.lit(2), m), fn)
+
+
+def _numbered(arr: Column) -> Column:
+    """Elements with their position, equal ones next to each other and in order."""
+    return F.array_sort(F.transform(arr, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
+
+
+def has_repeats(arr: Column) -> Column:
+    """Whether two elements of an array are equal, nulls and NaN included, by sorting it once."""
+
+    def repeated(ordered: Column) -> Column:
+        return F.exists(consecutive_pairs(ordered, lambda a, b: a["x"].eqNullSafe(b["x"])), lambda same: same)
+
+    # Through an array of one, the sorted array is a variable instead of an expression worked out at each use.
+    return F.exists(F.array(_numbered(arr)), repeated)
+
+
+def without_repeats(arr: Column) -> Column:
+    """The first of each set of equal elements, in stored order.
+
+    ``array_distinct`` compares all pairs of structs; this sorts them instead.
+    """
+
+    def first_ones(ordered: Column) -> Column:
+        new = F.filter(ordered, lambda e, k: (k == 0) | ~e["x"].eqNullSafe(F.get(ordered, k - 1)["x"]))
+        return F.transform(
+            F.array_sort(F.transform(new, lambda e: F.struct(e["i"].alias("i"), e["x"].alias("x")))), lambda e: e["x"]
+        )
+
+    return F.when(arr.isNotNull(), F.get(F.transform(F.array(_numbered(arr)), first_ones), 0))

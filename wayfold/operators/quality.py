@@ -18,26 +18,12 @@ def _n_samples():
     return F.when(F.col("trajectory").isNull(), F.lit(None)).otherwise(F.size("trajectory")).cast("int")
 
 
-ISSUE_CODES = [
-    "bad_coordinate",
-    "bad_sample",
-    "empty_array",
-    "milliseconds",
-    "null_array",
-    "null_id",
-    "null_timestamp",
-    "null_vehicle",
-    "repeated_sample",
-    "unsorted",
-]
-
-
 def issues_column():
     """Sorted distinct issue codes of the record in the current row (empty when clean).
 
     Codes: null_id, null_vehicle, null_array, empty_array, bad_sample (null
     element, or location null or shorter than two), null_timestamp,
-    bad_coordinate (NaN, latitude outside [-90, 90], longitude outside
+    bad_coordinate (null or NaN, latitude outside [-90, 90], longitude outside
     [-180, 180], or both exactly 0), unsorted (a timestamp smaller than an
     earlier one), repeated_sample (two equal elements) and milliseconds (a
     timestamp above 1e11).
@@ -47,9 +33,9 @@ def issues_column():
     def coord_bad(s):
         lat = S.sample_latitude(s)
         lon = S.sample_longitude(s)
-        return lat.isNotNull() & lon.isNotNull() & (
-            F.isnan(lat) | F.isnan(lon) | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180)
-            | ((lat == 0) & (lon == 0))
+        return (F.size(s.getField("location")) >= 2) & (
+            lat.isNull() | lon.isNull() | F.isnan(lat) | F.isnan(lon)
+            | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180) | ((lat == 0) & (lon == 0))
         )
 
     stamps = F.transform(
@@ -72,7 +58,7 @@ def issues_column():
         ("null_timestamp", F.exists(traj, lambda s: s.isNotNull() & s.getField("timestamp").isNull())),
         ("bad_coordinate", F.exists(traj, lambda s: s.isNotNull() & coord_bad(s))),
         ("unsorted", F.exists(S.consecutive_pairs(stamps, lambda a, b: b < a), lambda x: x)),
-        ("repeated_sample", F.size(F.array_distinct(traj)) < F.size(traj)),
+        ("repeated_sample", S.has_repeats(traj)),
         ("milliseconds", F.exists(stamps, lambda t: t > F.lit(S.MILLISECOND_THRESHOLD))),
     ]
     flags = F.array(*[F.when(cond, F.lit(code)) for code, cond in checks])
@@ -128,12 +114,12 @@ def duplicate_trajectory_ids(current: DataFrame) -> DataFrame:
 
 def sample_dedup(records: DataFrame) -> DataFrame:
     """Drop elements equal to an earlier element of the same array (nulls equal nulls)."""
-    deduped = F.array_distinct("trajectory")
-    return records.select(
+    kept = S.without_repeats(F.col("trajectory")).alias("kept")
+    return records.select("trajectory_id", "vehicle_id", F.size("trajectory").alias("n"), kept).select(
         "trajectory_id",
         "vehicle_id",
-        deduped.alias("trajectory"),
-        F.coalesce(F.size("trajectory") - F.size(deduped), F.lit(0)).cast("int").alias("n_removed"),
+        F.col("kept").alias("trajectory"),
+        F.coalesce(F.when(F.col("kept").isNotNull(), F.col("n") - F.size("kept")), F.lit(0)).cast("int").alias("n_removed"),
     )
 
 

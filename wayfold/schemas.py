@@ -34,7 +34,3 @@ SAMPLES_DDL = "array<struct<location:array<double>,timestamp:bigint>>"
 
 # The typed point table every range and distance query reads.
 POINT_COLUMNS = ["trajectory_id", "vehicle_id", "point_idx", "timestamp", "latitude", "longitude"]
-
-RANGE_RESULT_DDL = (
-    "trajectory_id bigint, vehicle_id bigint, timestamp array<bigint>, location array<array<double>>"
-)
