@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from wayfold.operators.clustering import hotspot_kmeans, without_strays
-from wayfold.operators.points import point_table
+from wayfold.operators.points import WEEK_SECONDS, point_table, write_point_table
 from wayfold.plans.core_jobs import spatial_range_job
+from wayfold.session import scoped_conf
 from wayfold.sources.point_store import stored_points
 
 RECORD = (
@@ -63,3 +64,26 @@ def test_hotspots_keep_small_towns_of_many_regions(spark):
     sparse = [("long", 50.0, 10.0), ("long", 55.0, 20.0), ("long", 60.0, 30.0)]
     points = spark.createDataFrame([*towns, *sparse, ("t0", -33.5, 151.2)], "trajectory_id string, latitude double, longitude double")
     assert sorted(map(tuple, without_strays(points).collect())) == sorted(towns + sparse)
+
+
+def _files(spark, path):
+    """Rows and range of times of each stored file."""
+    stored = spark.read.parquet(path).groupBy(F.col("_metadata.file_path"))
+    return stored.agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")).collect()
+
+
+def test_crowded_cells_are_split_and_weeks_are_kept_apart(spark, scratch):
+    # Made-up points of eight weeks, half of them in one map cell.
+    points = spark.range(40_000).select(
+        F.lit("city").alias("dataset"), F.col("id").alias("trajectory_id"),
+        F.when(F.col("id") % 2 == 0, 47.01 + F.rand(1) / 100).otherwise(46 + F.rand(2) * 2).alias("latitude"),
+        F.when(F.col("id") % 2 == 0, 8.01 + F.rand(3) / 100).otherwise(8 + F.rand(4) * 2).alias("longitude"),
+        (F.rand(5) * 8 * WEEK_SECONDS).cast("long").alias("timestamp"),
+    )
+    path = os.path.join(scratch, "points")
+    with scoped_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        write_point_table(points, path)
+    files = _files(spark, path)
+    assert len(files) == 8 and max(f.n for f in files) < 1.5 * 40_000 / len(files)
+    week = range(3 * WEEK_SECONDS, 4 * WEEK_SECONDS)
+    assert sum(f.n for f in files if f.last >= week[0] and f.first <= week[-1]) < 40_000 / 2

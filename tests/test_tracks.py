@@ -6,10 +6,14 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
+from wayfold.operators.feed_history import feed_history
 from wayfold.operators.routes import same_route_pairs
+from wayfold.operators.sharing import shareable_trajectories
 from wayfold.operators.stops import vehicle_stops
+from wayfold.operators.thinning import thin_tracks
 from wayfold.operators.tracks import repair_records, repaired_tracks
 from wayfold.operators.travel_time import predict_travel_times
 from wayfold.sources.point_store import STORED_TRACKS, stored_tracks
@@ -99,3 +103,69 @@ def test_predicted_durations_beat_the_median(spark, data_dir):
     assert len(rows) > 100 and all(r.predicted_seconds > 0 for r in rows)
     assert error < 0.6 * statistics.median(abs(usual - r.actual_seconds) for r in rows)
     assert {r.predicted_seconds for r in predict_travel_times(tracks, 0).collect()} == {None}
+
+
+def _plain_thinning(samples, eps=0.0002):
+    if len(samples) < 3:
+        return samples
+    (lat, lon, t), (lat2, lon2, t2) = samples[0], samples[-1]
+
+    def error(s):
+        part = (s[2] - t) / (t2 - t) if t2 > t else 0
+        return math.sqrt((s[0] - lat - part * (lat2 - lat)) ** 2 + (s[1] - lon - part * (lon2 - lon)) ** 2)
+
+    worst = max(range(1, len(samples) - 1), key=lambda k: (error(samples[k]), -k))
+    if error(samples[worst]) <= eps:
+        return [samples[0], samples[-1]]
+    return _plain_thinning(samples[: worst + 1], eps)[:-1] + _plain_thinning(samples[worst:], eps)
+
+
+def test_thinned_tracks_equal_a_plain_recursion(spark, data_dir):
+    tracks = stored_tracks(spark, os.path.join(data_dir, "sf0.01"))
+    expected = []
+    for r in tracks.collect():
+        kept = _plain_thinning([(*s.location, s.timestamp) for s in r.trajectory])
+        expected.append((r.dataset, r.trajectory_id, r.vehicle_id, kept, len(r.trajectory) - len(kept)))
+    got = [(r[0], r[1], r[2], [(*s.location, s.timestamp) for s in r[3]], r[4]) for r in thin_tracks(tracks).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+    assert sum(x[4] for x in expected) > 1000
+
+
+def _plain_release(tracks, radius, cell, least):
+    owner = lambda k, t: ("track", k) if t[2] is None else t[2]
+    ends, left, busy = {}, {}, {}
+    for k, t in enumerate(tracks):
+        ends.setdefault(owner(k, t), set()).update({tuple(t[3][0][0]), tuple(t[3][-1][0])})
+    for k, t in enumerate(tracks):
+        for place, when in t[3]:
+            if all(math.sqrt((place[0] - a) ** 2 + (place[1] - b) ** 2) > radius for a, b in ends[owner(k, t)]):
+                at = (math.floor(place[0] / cell), math.floor(place[1] / cell))
+                left.setdefault(k, []).append((place, when, at))
+                busy.setdefault(at, set()).update([t[2]] if t[2] is not None else [])
+    released = ([(p, w) for p, w, at in own if len(busy[at]) >= least] for own in left.values())
+    return sorted(repr(r) for r in released if r)
+
+
+def test_released_tracks_hide_ends_and_lonely_places(spark, data_dir):
+    tracks = stored_tracks(spark, os.path.join(data_dir, "sf0.01"))
+    plain = [(r[0], r[1], r[2], [(list(s.location), s.timestamp) for s in r[3]]) for r in tracks.collect()]
+    for least in (2, 5):
+        released = shareable_trajectories(tracks, least_vehicles=least).collect()
+        assert len({r.trajectory_id for r in released}) == len(released) > 0
+        got = sorted(repr([(list(s.location), s.timestamp) for s in r.trajectory]) for r in released)
+        assert got == _plain_release(plain, 0.002, 0.01, least)
+
+
+def test_feed_history_keeps_late_fixes_and_mends_clocks(spark):
+    # Made-up fixes: vehicle 1 runs an hour fast, 2 is right but late at times, 3 sends milliseconds and no trip.
+    start = 1_773_000_000
+    rows = [(1, 10, start + 3600 + i, [47.0 + i / 100, 8.0], start + i + 2.25) for i in (2, 0, 1, 1)]
+    rows += [(2, 20, start + i, [8.0, 47.0 + i / 100], start + i + d) for i, d in ((0, 1), (1, 90_000), (2, 1.5))]
+    rows += [(3, None, (start + 5) * 1000, [47.5, 8.5], start + 6), (3, None, None, [47.5, 8.5], start), (2, 21, start, [47.0], start)]
+    rows = [(*r[:4], float(r[4])) for r in rows]
+    fixes = spark.createDataFrame(rows, "vehicle_id long, trajectory_id long, timestamp long, location array<double>, at double")
+    fixes = fixes.withColumn("received_at", F.timestamp_micros((F.col("at") * 1_000_000).cast("long")))
+    got = {(r.trajectory_id, r.vehicle_id): [(s.location[0], s.timestamp - start) for s in r.trajectory] for r in feed_history(fixes).collect()}
+    assert got == {
+        (10, 1): [(47.0, 0), (47.01, 1), (47.02, 2)], (20, 2): [(47.0, 0), (47.01, 1), (47.02, 2)], (None, 3): [(47.5, 5)],
+    }

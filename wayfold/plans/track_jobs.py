@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.operators import stops, tracks as T
+from wayfold.operators.feed_history import feed_history
 from wayfold.operators.routes import same_route_pairs
+from wayfold.operators.sharing import shareable_trajectories
+from wayfold.operators.thinning import thin_tracks
 from wayfold.operators.travel_time import predict_travel_times
 from wayfold.plans import params
 from wayfold.plans.sql_common import TRACKS_CTE
+from wayfold.session import read_table, stage
 from wayfold.sources.point_store import stored_tracks
 
 
@@ -96,3 +100,18 @@ FROM nearest GROUP BY 1, 2 HAVING max(d) <= {params.ROUTE_EPS}
 def travel_time_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted and actual duration of the last week's trips, learned from those before."""
     return predict_travel_times(stored_tracks(spark, tables_dir), params.LEARN_BEFORE)
+
+
+def thinned_trajectories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tracks thinned to an error of about 20 m, stored apart from the full ones."""
+    return stage(thin_tracks(stored_tracks(spark, tables_dir)).sortWithinPartitions("dataset"), "thinned-tracks")
+
+
+def shareable_trajectories_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All tracks made fit for publication, stored apart from the datasets."""
+    return stage(shareable_trajectories(stored_tracks(spark, tables_dir)), "released-tracks")
+
+
+def live_feed_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete trips from the whole live feed, stored as a dataset."""
+    return stage(feed_history(read_table(spark, tables_dir, "gps_fixes")), "feed-history")
