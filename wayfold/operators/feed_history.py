@@ -24,7 +24,7 @@ def feed_history(fixes: DataFrame) -> DataFrame:
         times.groupBy("vehicle_id", early.alias("early"))
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("vehicle_id")
-        .agg(F.floor(F.percentile("early", 0.5, "n") / 3600 + 0.5).alias("hours"))
+        .agg(F.floor(F.percentile("early", 0.5, F.col("n")) / 3600 + 0.5).alias("hours"))
         .where("hours > 0")
     )
     fast = F.coalesce("hours", F.lit(0)).cast("long") * 3600
