@@ -9,8 +9,9 @@ listed.
    could share with it whole.  Sets meeting in a subset are compared by size alone.
 3. **Large sets** are joined through inverted lists.  Shingles are put in one global order,
    frequent ones last.  Similar sets must share a shingle in the first part of both, so only
-   those parts are listed.  Each list first compares its members with two centres; members
-   that are still in different groups are then compared with each other.
+   those parts are listed.  Each list first compares its members with two centres among the
+   sets of about their size; members that are still in different groups are then compared
+   with each other.
 
 The boundary between small and large is where enumerating subsets starts to cost more rows
 than listing.  Candidates are dropped only by bounds that no similar pair can break, and the
@@ -285,6 +286,11 @@ def _can_match(x: str, y: str, percent: int) -> Column:
     return left * (100 + percent) >= (F.col(f"{x}.n") + F.col(f"{y}.n")) * percent
 
 
+def _size_band(n: Column, percent: int) -> Column:
+    """A number that similar sets share, or that differs by one: the power of the least size ratio in ``n``."""
+    return F.floor(F.log(n) / math.log(100 / min(percent, 99)))
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     """Distinct pairs, smaller id first, of the entries ``x`` and ``y``."""
     return (
@@ -298,13 +304,17 @@ def _list_links(texts: DataFrame, sets: DataFrame, links: DataFrame, shingle: in
     """All links that connect groups through inverted lists, given the ``links`` already found."""
     sketches = sets.select("doc_id", "n", "sketch")
     entries = sets.select("doc_id", "n", F.explode(F.arrays_zip("listed", "places")).alias("e")).select(
-        F.col("e.listed").alias("shingle"), F.struct("doc_id", "n", F.col("e.places").alias("place")).alias("x")
+        F.col("e.listed").alias("shingle"),
+        F.struct("doc_id", "n", F.col("e.places").alias("place")).alias("x"),
+        _size_band(F.col("n"), percent).alias("band"),
     )
-    # The two centres: the text with the fewest rare shingles, usually the original, and the least id.
-    centres = entries.groupBy("shingle").agg(
-        F.min(F.struct("x.place", "x.doc_id", "x.n")).alias("plain"), F.min("x").alias("first"), F.count("*").alias("size")
+    # The two centres of a band: the text with the fewest rare shingles, usually the original, and the least id.
+    # Copies that all lost the same part are too small to resemble the original, but resemble each other.
+    centres = entries.groupBy("shingle", "band").agg(
+        F.min(F.struct("x.place", "x.doc_id", "x.n")).alias("plain"), F.min("x").alias("first")
     )
-    lists = stage(entries.join(centres.where("size > 1"), "shingle"), "shingle-lists")
+    several = entries.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1").select("shingle")
+    lists = stage(entries.join(several, "shingle").join(centres, ["shingle", "band"]), "shingle-lists")
     stars = lists.select("x", F.explode(F.array(F.struct("plain.doc_id", "plain.n", "plain.place"), "first")).alias("y"))
     found = stage(
         links.unionByName(_verified(texts, _pairs(stars.where(_can_match("x", "y", percent))), sketches, shingle, percent)),
