@@ -27,8 +27,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, model)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    found = identify_language(docs.select("text", others.alias("others")), model)
+    return found.where(F.col("lang_pred") != UNDETERMINED).select("others.*", "text").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,14 +47,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Rows are numbered first, since ids may be missing or repeated.
     """
-    rows = stage(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = similar_groups(rows, id_column="row").select(F.col("doc_id").alias("row"), "component_id")
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = stage(numbered, "numbered-documents")
+    groups = similar_groups(rows, id_column="row", text_column="document.text")
     kept = (
-        groups.join(rows.select("row", "doc_id"), "row")
+        groups.select(F.col("doc_id").alias("row"), "component_id")
+        .join(rows.select("row", "document.doc_id"), "row")
         .groupBy("component_id")
         .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("row"))
     )
-    return rows.join(kept, "row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "row", "left_semi").select("document.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +68,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     texts = docs.select(content.alias("content"), "text")
     leaking = find_benchmark_overlap(texts, read_table(spark, sf_dir, "benchmark"), id_column="content").where("n_hit > 0")
     return (
-        docs.withColumn("content", content)
+        docs.select(content.alias("content"), F.struct("*").alias("document"))
         .join(leaking.select(F.col("doc_id").alias("content")), "content", "left_anti")
-        .select(*docs.columns)
+        .select("document.*")
     )
 
 
