@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import known_language, one_of_each_group, without_benchmark, without_repeated_lines
 
 _SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,3 +47,15 @@ def test_documents_without_any_label_are_kept_if_they_hold_a_letter(spark, scrat
         "doc_id", "text", "cast(null as string) lang", "source", "n_chars"
     )
     assert sorted(r.doc_id for r in known_language(spark, docs, scratch).collect()) == [1, 3]
+
+
+def test_columns_of_any_name_pass_through_every_stage(spark, scratch):
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    names = ["row", "content", "lang_pred", "score", "document", "component_id", "carried"]
+    rows = [(i, f"some words of text {i} here", f"s{i}") for i in range(1, 4)]
+    docs = _documents(spark, rows).select("*", *(F.concat(F.lit(n), "source").alias(n) for n in names))
+    expected = sorted(map(tuple, docs.collect()))
+    for apply in (known_language, without_repeated_lines, one_of_each_group, without_benchmark):
+        docs = apply(spark, docs, scratch)
+        assert docs.columns[5:] == names
+        assert sorted(map(tuple, docs.collect())) == expected
