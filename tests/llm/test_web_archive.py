@@ -48,6 +48,26 @@ def test_round_trip(spark, scratch, monkeypatch):
     assert keys == sorted(keys) and len({r["range"] for r in index}) > 2
 
 
+def test_large_pages_do_not_make_files_too_large_to_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(web_archive, "LARGE_PAYLOAD_BYTES", 5_000)
+    monkeypatch.setattr(web_archive, "LARGE_FILE_BYTES", 100_000)
+    rows = [(i, "http://a.example.com/", chr(97 + i % 26) * (i * 300)) for i in range(100)]
+    path = os.path.join(scratch, "large")
+    write_archive(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    files = [os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-")]
+    assert len(files) > 20 and max(files) < 200_000
+    assert sorted((r.page_id, r.payload_bytes) for r in read_index(spark, path).collect()) == [(i, i * 300) for i in range(100)]
+
+
+def test_revisits_name_the_date_of_the_record_they_refer_to(spark, scratch):
+    path = os.path.join(scratch, "dates")
+    write_archive(spark.createDataFrame([(i, None, "x" * 2000) for i in range(9)], "page_id long, url string, html string"), path)
+    files = [os.path.join(path, f) for f in os.listdir(path) if f.startswith("part-")]
+    fields = [r[2] for f in files for r in read_records(open(f, "rb").read())]
+    dates = {f["warc-date"] for f in fields}
+    assert len(dates) == 1 and {f["warc-refers-to-date"] for f in fields if f["warc-type"] == "revisit"} == dates
+
+
 def test_damaged_archive_and_url_keys():
     with pytest.raises(ValueError):
         list(read_records(b"WARC/1.1\r\nContent-Length: 5\r\n\r\nabc\r\n\r\n"))

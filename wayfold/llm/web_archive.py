@@ -15,6 +15,7 @@ from __future__ import annotations
 import bisect
 import hashlib
 import re
+import time
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -27,9 +28,13 @@ from wayfold.session import stage
 #: Payloads from this size on are stored once.
 LEAST_SHARED_BYTES = 1000
 
-#: Records per archive file; a file is read by one task.
+#: Records per archive file; a file is read whole by one task.
 RECORDS_PER_FILE = 5_000
 
+#: Payloads over this size go to files of their own, with so few records that they stay below ``LARGE_FILE_BYTES``.
+LARGE_PAYLOAD_BYTES = 100_000
+LARGE_FILE_BYTES = 500_000_000
+
 #: Index entries per range of the merge.
 ENTRIES_PER_RANGE = 50_000
 
@@ -53,15 +58,17 @@ def write_archive(
     Of records with equal payloads of at least ``LEAST_SHARED_BYTES`` bytes, the one with the
     largest page id is a response and the others are revisits of it.  Null html is an empty
     payload; a null URL is written as ``about:blank``.  ``captured_at`` is the capture time of each
-    page, by default the time of writing.  Rows without a page id are left out, and rows that
-    share one each get a record.  Other columns of ``pages`` are not read.
+    page, by default the time of this call; it must not change between two readings of a row.
+    Rows without a page id are left out, and rows that share one each get a record.  Other
+    columns of ``pages`` are not read.
     """
-    time = F.current_timestamp() if captured_at is None else captured_at
+    if captured_at is None:
+        captured_at = F.timestamp_seconds(F.lit(int(time.time())))
     captures = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
         F.regexp_replace(F.coalesce(url_column, F.lit("about:blank")), r"[\x00-\x20\x7F]", "%20").alias("url"),
         F.coalesce(html_column, F.lit("")).alias("html"),
-        F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
+        F.date_format(F.to_utc_timestamp(captured_at, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
     ).where("page_id is not null")
     captures = captures.withColumns(
         {"digest": F.sha1(F.encode("html", "utf-8")), "size": F.octet_length("html").cast("long")}
@@ -105,13 +112,22 @@ def write_archive(
         "block",
         F.lit("\r\n\r"),  # the writer adds the last line feed
     )
-    (
-        captures.join(holders, ["digest", "size"], "left")
-        .withColumn("block", F.concat(http, F.when(revisit, "").otherwise(F.col("html"))))
-        .select(record.alias("value"))
-        .write.option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .text(path, lineSep="\n")
-    )
+
+    def write(part: DataFrame, records_per_file: int, mode: str) -> None:
+        (
+            part.join(holders, ["digest", "size"], "left")
+            .withColumn("block", F.concat(http, F.when(revisit, "").otherwise(F.col("html"))))
+            .select(record.alias("value"))
+            .write.mode(mode)
+            .option("maxRecordsPerFile", records_per_file)
+            .text(path, lineSep="\n")
+        )
+
+    large = F.col("size") > LARGE_PAYLOAD_BYTES
+    write(captures.where(~large), RECORDS_PER_FILE, "error")
+    largest = captures.where(large).agg(F.max("size")).first()[0]
+    if largest:
+        write(captures.where(large), max(1, min(RECORDS_PER_FILE, LARGE_FILE_BYTES // largest)), "append")
 
 
 def url_key(url: str) -> str:
