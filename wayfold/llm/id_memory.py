@@ -8,7 +8,7 @@ import numpy as np
 
 from wayfold.llm.wordhash import gather_runs
 
-#: Words remembered before starting afresh; about 40 bytes each.
+#: Words learned before starting afresh; about 40 bytes each.
 REMEMBERED = 500_000
 
 
@@ -19,14 +19,22 @@ def flat_lists(lists: list) -> tuple[np.ndarray, np.ndarray]:
 
 
 class IdMemory:
-    """Id lists by 64-bit word hash, held in flat arrays."""
+    """Id lists by 64-bit word hash, held in flat arrays.
 
-    def __init__(self) -> None:
-        self.forget()
+    Words given at the start are never forgotten; they are given as to :meth:`add`.
+    """
 
-    def forget(self) -> None:
+    def __init__(self, *words: np.ndarray) -> None:
         self.known, self.place = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.first, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
+        if words:
+            self.add(*words)
+        # Adding makes new arrays, so these stay as they are.
+        self._given = self.known, self.place, self.first, self.ids
+
+    def forget(self) -> None:
+        """Forget all words learned since the start."""
+        self.known, self.place, self.first, self.ids = self._given
 
     def add(self, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
         """Remember the ids of new words, given one after the other, and how many each word has."""
@@ -44,7 +52,7 @@ class IdMemory:
         occurrence of each unknown word.
         """
         words, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
+        if len(self.known) - len(self._given[0]) > REMEMBERED:
             self.forget()
         spot = np.minimum(np.searchsorted(self.known, words), max(len(self.known) - 1, 0))
         new = self.known[spot] != words if len(self.known) else np.ones(len(words), bool)

@@ -249,13 +249,11 @@ def _look_up(table_shared, lexicon_shared):
 
     def memory() -> IdMemory:
         # A worker keeps what it learned from one task to the next.
-        if lexicon_shared.value["key"] not in _memories:
+        key, words = lexicon_shared.value
+        if key not in _memories:
             _memories.clear()
-            _memories[lexicon_shared.value["key"]] = IdMemory()
-        found = _memories[lexicon_shared.value["key"]]
-        if not len(found.known):
-            found.add(lexicon_shared.value["hashes"], *flat_lists(lexicon_shared.value["ids"]))
-        return found
+            _memories[key] = IdMemory(*words)
+        return _memories[key]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = table_shared.value
@@ -271,8 +269,8 @@ def _look_up(table_shared, lexicon_shared):
     return run
 
 
-def _lexicon(texts: DataFrame, table: PieceTable, shared) -> dict:
-    """The most frequent units with their ids; at most ``LEXICON`` of them reach the driver."""
+def _lexicon(texts: DataFrame, table: PieceTable, shared) -> tuple[str, tuple]:
+    """A key and the most frequent units with their ids; at most ``LEXICON`` of them reach the driver."""
     spark = texts.sparkSession
     units = (
         texts.mapInArrow(_recurring_units(shared), "unit_hash long, unit string, n long")
@@ -291,7 +289,7 @@ def _lexicon(texts: DataFrame, table: PieceTable, shared) -> dict:
     with scoped_conf(spark, "spark.sql.objectHashAggregate.sortBased.fallbackThreshold", str(1 << 16)):
         found = segment_units(spread, pieces, max(map(len, table.rank))).toArrow()
     hashes = found["unit_hash"].to_numpy().view(np.uint64)
-    return {"key": uuid.uuid4().hex, "hashes": hashes, "ids": found["ids"].to_pylist()}
+    return uuid.uuid4().hex, (hashes, *flat_lists(found["ids"].to_pylist()))
 
 
 def encode_pieces(docs: DataFrame, table: PieceTable, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -107,6 +107,8 @@ def text_slices(table: pa.RecordBatch | pa.Table, column: str) -> Iterator[pa.Re
         stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
         yield table.slice(start, stop - start)
         start = stop
+    # Python workers outlive their tasks and would keep what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
